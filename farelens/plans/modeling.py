@@ -233,7 +233,7 @@ def score_trips(spark: SparkSession, folder: str) -> DataFrame:
 QUOTE_WEEK_START = "2026-06-01 00:00:00"
 
 
-def quote_features(mc: ModelingContext, requests: DataFrame) -> DataFrame:
+def quote_features(mc: ModelingContext, requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """Turn quote requests into trip-like rows: a pickup time in the reference week and a validity flag."""
     d = F.col("day_of_week")
     h = F.col("pickup_hour")
@@ -243,7 +243,7 @@ def quote_features(mc: ModelingContext, requests: DataFrame) -> DataFrame:
     )
     start = F.lit(QUOTE_WEEK_START).cast("timestamp_ntz")
     pickup = F.timestamp_add("HOUR", h, F.timestamp_add("DAY", d, start))
-    rows = requests.dropDuplicates(["request_id"]).select(
+    rows = (requests.dropDuplicates(["request_id"]) if dedupe else requests).select(
         F.col("request_id").alias("trip_id"),
         F.when(valid, pickup).alias(PICKUP),
         "trip_distance", "PULocationID", "DOLocationID",
