@@ -25,7 +25,7 @@ def local_session(app: str = "farelens", cores: int | str = "*", shuffle_partiti
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "16g")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.ansi.enabled", "true")
     )
     spark = builder.getOrCreate()

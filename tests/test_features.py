@@ -6,7 +6,7 @@ import datetime as dt
 import math
 
 import pytest
-from conftest import assert_same_rows
+from sqlcheck import assert_same_rows
 from pyspark.sql import functions as F
 
 from farelens.functions import calendar as cal
