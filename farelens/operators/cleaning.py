@@ -48,9 +48,21 @@ def _floor_literal(floor: dt.datetime) -> Column:
     return F.lit(floor).cast("timestamp_ntz")
 
 
-def dedupe_copies(df: DataFrame) -> DataFrame:
-    """Keep one row per ``trip_id``; re-sent copies are identical rows."""
-    return df.dropDuplicates(["trip_id"])
+def dedupe_copies(df: DataFrame, key: str = "trip_id") -> DataFrame:
+    """Keep one row per ``trip_id``; re-sent copies are identical rows.
+
+    Written as a group-by on the id (plus the string columns, which copies
+    share) with ``first`` of every other column: the buffers are fixed-width,
+    so Spark uses a hash aggregate with map-side combining instead of
+    sorting every row, and columns unused downstream are pruned before the
+    shuffle.
+    """
+    strings = [f.name for f in df.schema.fields if f.name != key and f.dataType.typeName() == "string"]
+    others = [c for c in df.columns if c != key and c not in strings]
+    if not others:
+        return df.select(key, *strings).distinct().select(*df.columns)
+    out = df.groupBy(key, *strings).agg(*[F.first(c).alias(c) for c in others])
+    return out.select(*df.columns)
 
 
 def fill_defaults(df: DataFrame, defaults: dict | None = None) -> DataFrame:

@@ -430,7 +430,12 @@ def fit_model(
     if fam in MLLIB_FAMILIES:
         est = _mllib_estimator(fam, p, label, weight, data)
         cols = [label] + ([weight] if weight else [])
-        vectors = _assembled(data, features, "skip").select("_features", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+        vectors = _assembled(data, features, "skip").select("_features", *cols)
+        # Small training sets may arrive in a single partition; spread them over the cores.
+        parallelism = data.sparkSession.sparkContext.defaultParallelism
+        if vectors.rdd.getNumPartitions() < parallelism:
+            vectors = vectors.repartition(parallelism)
+        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fitted = est.fit(vectors)
         finally:

@@ -72,7 +72,7 @@ def trip_checks() -> list[Check]:
     ]
 
 
-def _check_struct(c: Check, n: Column, violations: Column) -> Column:
+def check_struct(c: Check, n: Column, violations: Column) -> Column:
     rate = F.try_divide(violations.cast("double"), n.cast("double"))
     if c.kind == "pass_rate":
         observed = F.lit(1.0) - rate
@@ -102,7 +102,7 @@ def run_checks(df: DataFrame, checks: list[Check] | None = None, group: str | No
     checks = trip_checks() if checks is None else checks
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.count_if(c.violated).alias(f"_v{i}") for i, c in enumerate(checks)]
     grouped = df.groupBy(group).agg(*aggs) if group else df.agg(*aggs)
-    structs = [_check_struct(c, F.col("_n"), F.col(f"_v{i}")) for i, c in enumerate(checks)]
+    structs = [check_struct(c, F.col("_n"), F.col(f"_v{i}")) for i, c in enumerate(checks)]
     if overall:
         every = F.lit(True)
         for st in structs:

@@ -22,6 +22,7 @@ from farelens.operators import models as md
 from farelens.operators.sampling import sample_exact
 from farelens.plans.features import FeatureContext
 from farelens.plans.inputs import CLEAN_TRAIN_SQL, clean_train_trips, tables, test_trips
+from farelens.session import work_root
 from farelens.sources.store import VersionedStore
 from farelens.sources.tables import PICKUP, TripTables
 
@@ -36,15 +37,33 @@ class ModelingContext:
         self.features = FeatureContext(self.tables)
         self.store = VersionedStore(spark, name="models")
         self.key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
+        self._cache: dict[str, DataFrame] = {}
+
+    def materialized(self, name: str, build) -> DataFrame:
+        """A table built once per context and checkpointed to the shared checkpoint folder.
+
+        Model fits read their input many times; the checkpoint keeps them from
+        recomputing the de-duplication shuffle and lookups on every pass, and
+        cuts the lineage so a lost executor only costs a re-read.
+        """
+        if name not in self._cache:
+            work_root(self.spark)
+            self._cache[name] = build().checkpoint(eager=True)
+        return self._cache[name]
 
     def train_rows(self) -> DataFrame:
         """Engineered, unscaled features of clean train trips with a positive label."""
-        return self.features.engineered(clean_train_trips(self.tables)).where(F.col(ft.LABEL) > 0)
+        return self.materialized(
+            "train", lambda: self.features.engineered(clean_train_trips(self.tables)).where(F.col(ft.LABEL) > 0)
+        )
 
     def test_rows(self) -> DataFrame:
         """Engineered, unscaled features of test trips with a non-null label and every feature."""
-        rows = self.features.engineered(test_trips(self.tables))
-        return rows.where(F.col(ft.LABEL).isNotNull() & md.all_present(list(ft.ENGINEERED_FEATURES)))
+        def build():
+            rows = self.features.engineered(test_trips(self.tables))
+            return rows.where(F.col(ft.LABEL).isNotNull() & md.all_present(list(ft.ENGINEERED_FEATURES)))
+
+        return self.materialized("test", build)
 
     def fit(self, spec: md.ModelSpec, features=ft.ENGINEERED_FEATURES, train: DataFrame | None = None,
             weight: str | None = None) -> md.FareModel:

@@ -18,19 +18,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelens.operators.cleaning import CLEAN_COLUMNS, FILL_DEFAULTS, fill_defaults, pickup_month, training_keep
-from farelens.operators.quality import run_checks, trip_checks
+from farelens.operators.quality import check_struct, trip_checks
 from farelens.sources.tables import PICKUP, QUOTE_SCHEMA, TRIP_SCHEMA, nan_to_null
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on disk) rather than on the JVM heap, when not yet chosen."""
+    """Keep streaming state in RocksDB (on executor disks) unless another provider was chosen.
+
+    De-duplication state grows with the number of distinct ids, which the
+    default heap-backed provider would hold in executor memory.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
-    try:
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, STATE_STORE)
-    except Exception:
-        pass
 
 
 def read_trip_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
@@ -80,9 +83,7 @@ def quality_count_stream(trips: DataFrame) -> DataFrame:
 
 def quality_report_from_counts(counts: DataFrame) -> DataFrame:
     """Turn running counts into report rows, with the same rates and verdicts as the batch report."""
-    from farelens.operators.quality import _check_struct
-
-    structs = [_check_struct(c, F.col("_n"), F.col(f"_v{i}")) for i, c in enumerate(trip_checks())]
+    structs = [check_struct(c, F.col("_n"), F.col(f"_v{i}")) for i, c in enumerate(trip_checks())]
     return counts.select("source_month", F.inline(F.array(*structs))).select(
         "source_month", "name", "column", "violations", "observed", "passed"
     )
