@@ -119,10 +119,11 @@ def zone_dimension(zones: DataFrame, points: DataFrame | None = None, centroids:
     )
 
 
-def with_zones(df: DataFrame, dim: DataFrame, unknown: tuple | None = None) -> DataFrame:
+def with_zones(df: DataFrame, dim: DataFrame, unknown: tuple | None = None, small: bool | None = None) -> DataFrame:
     """Attach both ends' zone attributes; ids without a zone row read as 'Unknown'.
 
-    Two broadcast lookups into the size-checked zone dimension.
+    Two broadcast lookups into the size-checked zone dimension; ``small=True``
+    says the dimension's size is already proven.
     """
     has_points = "lat" in dim.columns
     out = df
@@ -130,7 +131,7 @@ def with_zones(df: DataFrame, dim: DataFrame, unknown: tuple | None = None) -> D
         cols = [F.col("LocationID").alias(key)]
         for c in ("borough", "service_zone", "manhattan", "congestion") + (("lat", "lon") if has_points else ()):
             cols.append(F.col(c).alias(f"_{end}_{c}"))
-        out = lookup_join(out, dim.select(*cols), key, "left")
+        out = lookup_join(out, dim.select(*cols), key, "left", small=small)
     sel = ["*"]
     for end in ("pu", "do"):
         sel += [
@@ -184,11 +185,12 @@ def with_interactions(df: DataFrame) -> DataFrame:
     )
 
 
-def engineered(df: DataFrame, dim: DataFrame, unknown: tuple | None, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+def engineered(df: DataFrame, dim: DataFrame, unknown: tuple | None, tariff: Tariff = DEFAULT_TARIFF,
+               small: bool | None = None) -> DataFrame:
     """All engineered features, unscaled, plus the label, keeping the input columns."""
     out = with_label(df)
     out = with_calendar(out)
-    out = with_zones(out, dim, unknown)
+    out = with_zones(out, dim, unknown, small)
     out = with_haversine(out)
     out = with_tariff(out, tariff)
     return with_one_hot(out)

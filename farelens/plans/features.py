@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions import calendar as cal
 from farelens.operators import features as ft
+from farelens.operators.joins import small_table
 from farelens.plans.cleaning import write_table
 from farelens.plans.inputs import ALL_SPLITS_SQL, CLEAN_TRAIN_SQL, clean_train_trips, tables, test_trips
 from farelens.session import run_folder
@@ -22,10 +23,21 @@ class FeatureContext:
         self.tables = t
         centroids = t.borough_centroids()
         self.unknown = ft.unknown_point(centroids)
-        self.dim = ft.zone_dimension(t.zones(), t.zone_points(), centroids)
+        dim = ft.zone_dimension(t.zones(), t.zone_points(), centroids)
+        local = small_table(dim)
+        self.small = local is not None
+        self.dim = local if self.small else dim
 
     def engineered(self, trips: DataFrame) -> DataFrame:
-        return ft.engineered(trips, self.dim, self.unknown)
+        return ft.engineered(trips, self.dim, self.unknown, small=self.small)
+
+
+def small_zones(t: TripTables) -> DataFrame:
+    """The zone attributes (no points) as a local table, after checking their size."""
+    local = small_table(ft.zone_dimension(t.zones()))
+    if local is None:
+        raise ValueError("zone table is larger than a dimension may be")
+    return local
 
 
 def trip_duration_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,8 +134,8 @@ SELECT trip_id, pu_lat, pu_lon, do_lat, do_lon, {HAVERSINE_SQL} AS haversine_mil
 def zone_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Borough, service zone, Manhattan and congestion-area flags of both ends of each clean train trip."""
     t = tables(spark, folder)
-    dim = ft.zone_dimension(t.zones())
-    df = ft.with_zones(clean_train_trips(t), dim)
+    dim = small_zones(t)
+    df = ft.with_zones(clean_train_trips(t), dim, small=True)
     return df.select(
         "trip_id", "pu_borough", "pu_service_zone", "do_borough", "do_service_zone",
         F.col("pu_manhattan").cast("int").alias("pu_manhattan"), F.col("do_manhattan").cast("int").alias("do_manhattan"),
@@ -141,8 +153,8 @@ FROM zoned"""
 def tariff_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The rule-based tariff estimate of each clean train trip, as six components and their sum."""
     t = tables(spark, folder)
-    dim = ft.zone_dimension(t.zones())
-    df = ft.with_tariff(ft.with_zones(ft.with_calendar(clean_train_trips(t)), dim))
+    dim = small_zones(t)
+    df = ft.with_tariff(ft.with_zones(ft.with_calendar(clean_train_trips(t)), dim, small=True))
     return df.select("trip_id", *ft.TARIFF_FEATURES)
 
 
