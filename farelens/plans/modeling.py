@@ -304,8 +304,11 @@ def permutation_importance(spark: SparkSession, folder: str, n_rows: int = 5000,
     model = frozen_model(mc)
     feats = list(model.features)
     # The validation rows are a fixed, small set: the first n_rows test rows by trip_id.
-    rows = mc.test_rows().orderBy("trip_id").limit(n_rows)
-    base = rows.withColumn("_r", F.row_number().over(Window.orderBy("trip_id")) - 1).select("_r", ft.LABEL, *feats)
+    def build():
+        rows = mc.test_rows().orderBy("trip_id").limit(n_rows)
+        return rows.withColumn("_r", F.row_number().over(Window.orderBy("trip_id")) - 1).select("_r", ft.LABEL, *feats)
+
+    base = mc.materialized("permutation_rows", build)
     shuffles = F.array(*[F.struct(F.lit(f).alias("_f"), F.lit(s).alias("_s")) for f in feats for s in range(repeats)])
     exploded = base.select("*", F.inline(shuffles))
     pos = F.row_number().over(Window.partitionBy("_f", "_s").orderBy(F.xxhash64(F.lit(seed), "_f", "_s", "_r"))) - 1
