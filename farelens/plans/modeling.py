@@ -190,15 +190,22 @@ CANDIDATES = ("linear", "decision_tree", "random_forest", "gradient_boosting", "
 
 
 def leaderboard(mc: ModelingContext, features=ft.ENGINEERED_FEATURES, train: DataFrame | None = None,
-                test: DataFrame | None = None, save: bool = True, prefix: str = "candidate") -> DataFrame:
-    """Fit every default family, score the test rows, and rank by MAE."""
+                test: DataFrame | None = None, save: bool = True, prefix: str = "candidate",
+                nn_limit: int | None = None, svm_limit: int | None = None) -> DataFrame:
+    """Fit every default family, score the test rows, and rank by MAE.
+
+    ``nn_limit`` and ``svm_limit`` optionally train the network and the
+    support-vector model on a seeded sample of at most that many rows.
+    """
     train = mc.train_rows() if train is None else train
     test = mc.test_rows() if test is None else test
     scale = [c for c in ft.SCALED_FEATURES if c in features]
     scaler = ft.fit_scaler(train, scale)
+    limits = {"neural_network": nn_limit, "linear_svr": svm_limit}
     parts = []
     for fam in CANDIDATES:
-        model = md.fit_model(md.ModelSpec(fam, {}), train, list(features), scaler=scaler)
+        rows = sample_exact(train, limits[fam], md.SEED) if limits.get(fam) else train
+        model = md.fit_model(md.ModelSpec(fam, {}), rows, list(features), scaler=scaler)
         if save:
             mc.store.save_model(f"{prefix}_{fam}-{mc.key}", model)
         parts.append(test_metrics(model, test, fam))
@@ -210,12 +217,19 @@ def leaderboard(mc: ModelingContext, features=ft.ENGINEERED_FEATURES, train: Dat
     return ev.leaderboard(board.select("model", "rmse", "mae", "mape"))
 
 
+def champion_name(board: DataFrame) -> str:
+    return ev.select_champion(board).first()["model"]
+
+
 def train_candidate_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the six default families on engineered train features and rank them by test MAE."""
     mc = ModelingContext(spark, folder)
     board = leaderboard(mc)
-    out = mc.store.root
-    board.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, f"leaderboard-{mc.key}"))
+    out = os.path.join(mc.store.root, f"leaderboard-{mc.key}")
+    board.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "board"))
+    mc.spark.createDataFrame([(champion_name(board),)], "champion string").write.mode("overwrite").parquet(
+        os.path.join(out, "champion")
+    )
     return board
 
 

@@ -125,6 +125,9 @@ def read_trips(spark: SparkSession, path: str, columns: list[str] | None = None,
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
+    """The zone table from Parquet, or from the published CSV lookup (header row, 'N/A' as null)."""
+    if path.lower().endswith(".csv"):
+        return spark.read.schema(ZONE_SCHEMA).option("header", True).option("nullValue", "N/A").csv(path)
     return spark.read.schema(ZONE_SCHEMA).parquet(path)
 
 
