@@ -342,3 +342,28 @@ def approx_column_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_fare_quantiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile fare per pickup zone over clean train trips."""
     return rep.approx_fare_quantiles_by_zone(_clean(spark, folder))
+
+
+def zone_pair_fare_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean fare and mean distance per (pickup borough, dropoff borough) over clean train trips.
+
+    Missing boroughs read as 'Unknown'. The table behind a borough-to-borough
+    fare review: flat-rate and cross-borough routes stand out at once.
+    """
+    from farelens.operators import features as ft
+    from farelens.plans.features import small_zones
+
+    t = tables(spark, folder)
+    zoned = ft.with_zones(clean_train_trips(t), small_zones(t), small=True)
+    fare = F.col("total_amount") - F.col("tip_amount")
+    return zoned.groupBy("pu_borough", "do_borough").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(fare).alias("mean_fare"), F.avg("trip_distance").alias("mean_distance")
+    )
+
+
+ZONE_PAIR_FARE_MATRIX_SQL = CLEAN_TRAIN_SQL + """
+SELECT coalesce(pz.Borough, 'Unknown') AS pu_borough, coalesce(dz.Borough, 'Unknown') AS do_borough, count(*) AS trips,
+       avg(c.total_amount - c.tip_amount) AS mean_fare, avg(c.trip_distance) AS mean_distance
+FROM clean_train c LEFT JOIN taxi_zones pz ON c.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON c.DOLocationID = dz.LocationID
+GROUP BY 1, 2"""

@@ -30,6 +30,7 @@ PAIRS = [
     (plan.fare_density_curve, plan.FARE_DENSITY_CURVE_SQL),
     (plan.fare_by_pickup_borough, plan.FARE_BY_PICKUP_BOROUGH_SQL),
     (plan.fare_by_pickup_service_zone, plan.FARE_BY_PICKUP_SERVICE_ZONE_SQL),
+    (plan.zone_pair_fare_matrix, plan.ZONE_PAIR_FARE_MATRIX_SQL),
 ]
 
 
