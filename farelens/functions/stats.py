@@ -8,8 +8,6 @@ full, driver-built grid of groups and bins, which is small by construction.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,17 +117,6 @@ def histogram(
     return out.select(*cols)
 
 
-def ks_pvalue_py(d: float, n: int, m: int, terms: int = 100) -> float:
-    """The same p-value on the driver, for scalars already collected."""
-    if n == 0 or m == 0:
-        return 1.0
-    lam = d * math.sqrt(n * m / (n + m))
-    if lam < 0.2:
-        return 1.0
-    s = sum((-1.0) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam) for k in range(1, terms + 1))
-    return min(max(2.0 * s, 0.0), 1.0)
-
-
 def regression_metric_aggs(label: str = "label", prediction: str = "prediction", decimals: int | None = 4) -> list[Column]:
     """n, rmse, mae and mape (percent, labels >= 1 only) as aggregate columns."""
     err = F.col(prediction) - F.col(label)

@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelens.functions import calendar as cal
 from farelens.functions.stats import regression_metric_aggs
 from farelens.operators import evaluation as ev
 from farelens.operators import features as ft

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelens.operators import quality as q
 from farelens.plans.inputs import SPLIT_MONTHS_SQL, tables

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 from sqlcheck import assert_same_rows
-from pyspark.sql import functions as F
 
 from farelens.operators import cleaning as cl
 from farelens.plans import cleaning, quality, sampling
