@@ -131,3 +131,56 @@ def test_global_rank_and_folds(spark):
     assert [ranked[i] for i in order] == list(range(1000))
     folds = tu.contiguous_folds(df.limit(1000), ["k", "trip_id"]).groupBy("fold").count().collect()
     assert sorted(r["count"] for r in folds) == [333, 333, 334]
+
+
+def test_tree_models_beat_the_mean(spark, sf0001):
+    mc = modeling.ModelingContext(spark, sf0001)
+    train, test = mc.train_rows(), mc.test_rows()
+    mean = train.agg(F.avg("total_fare_amount")).first()[0]
+    baseline = test.agg(F.avg(F.abs(F.col("total_fare_amount") - F.lit(mean)))).first()[0]
+    for family, params in [("decision_tree", {"min_leaf": 50}), ("gradient_boosting", {"rounds": 20})]:
+        row = modeling.test_metrics(mc.fit(md.ModelSpec(family, params)), test, family).first()
+        assert row["mae"] < baseline
+
+
+def test_importance_laws(spark, sf0001):
+    imp = modeling.model_feature_importance(spark, sf0001).collect()
+    assert 0 < len(imp) <= 20
+    assert [r["rank"] for r in imp] == list(range(1, len(imp) + 1))
+    assert all(a["importance"] >= b["importance"] for a, b in zip(imp, imp[1:]))
+    mc = modeling.ModelingContext(spark, sf0001)
+    unused = {f for f, v in modeling.frozen_model(mc).importances() if v == 0.0}
+    perm = {r["feature"]: r for r in modeling.permutation_importance(spark, sf0001, n_rows=300).collect()}
+    assert unused and all(perm[f]["importance_mean"] == 0.0 for f in unused)
+
+
+def test_recalibrated_scaler_centres_its_rows(spark, sf0001):
+    from farelens.operators import features as ft
+    from farelens.plans import monitoring
+
+    stats = monitoring.recalibrate_scaler(spark, sf0001).collect()
+    mc = modeling.ModelingContext(spark, sf0001)
+    rows = monitoring.adapt_rows(mc).where(F.col(ft.LABEL) > 0)
+    scaler = ft.ScalerModel([(r["column"], r["n"], r["mean"], r["std"]) for r in stats])
+    means = scaler.transform(rows).agg(*[F.avg(c).alias(c) for c in scaler.columns]).first()
+    assert all(abs(means[c]) < 1e-9 for c in scaler.columns)
+
+
+def test_zone_quantiles_within_rank_error(spark, sf001):
+    from farelens.plans import reports
+    from farelens.plans.inputs import clean_train_trips, tables
+
+    got = {r["PULocationID"]: r for r in reports.approx_fare_quantiles_by_zone(spark, sf001).collect()}
+    fares = {}
+    for r in clean_train_trips(tables(spark, sf001)).select("PULocationID", (F.col("total_amount") - F.col("tip_amount")).alias("f")).collect():
+        fares.setdefault(r["PULocationID"], []).append(r["f"])
+    for zone, values in fares.items():
+        values.sort()
+        n = len(values)
+        for q, name in [(0.5, "fare_p50"), (0.9, "fare_p90")]:
+            v = got[zone][name]
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            tol = max(1.0, 0.01 * n)
+            assert lo - tol <= q * n <= hi + tol
+        assert got[zone]["trips"] == n
