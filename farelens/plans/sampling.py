@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farelens.functions import calendar as cal
 from farelens.operators import sampling as smp
+from farelens.operators.cleaning import dedupe_copies
 from farelens.plans.inputs import ALL_SPLITS_SQL, SPLIT_MONTHS_SQL, clean_drift_trips, clean_train_trips, tables
 from farelens.sources.tables import PICKUP
 
@@ -34,7 +35,7 @@ def split_trips_by_period(spark: SparkSession, folder: str) -> DataFrame:
     months = t.split_months()
     split_map = F.create_map(*[x for sp, ms in months.items() for m in ms for x in (F.lit(m), F.lit(sp))])
     all_months = [m for ms in months.values() for m in ms]
-    trips = t.trips(["trip_id", PICKUP, "source_month"]).where(F.col("source_month").isin(all_months)).dropDuplicates(["trip_id"])
+    trips = dedupe_copies(t.trips(["trip_id", PICKUP, "source_month"]).where(F.col("source_month").isin(all_months)))
     labelled = smp.label_periods(trips, F.try_element_at(split_map, F.col("source_month")), PICKUP)
     return labelled.select("trip_id", "source_month", "period")
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from farelens.operators.cleaning import dedupe_copies
 from farelens.sources.tables import month_label
 
 LOG_SCHEMA = "split string, year int, month int, source_month string, rows_stored bigint, stored_at timestamp_ntz"
@@ -57,8 +58,7 @@ def ingest_months(spark: SparkSession, manifest: DataFrame, trips: DataFrame, st
         load_months = [r["source_month"] for r in to_load]
         split_of = F.create_map(*[x for r in to_load for x in (F.lit(r["source_month"]), F.lit(r["split"]))])
         rows = (
-            trips.where(F.col("source_month").isin(load_months))
-            .dropDuplicates(["trip_id"])
+            dedupe_copies(trips.where(F.col("source_month").isin(load_months)))
             .withColumn("split", F.element_at(split_of, F.col("source_month")))
             .withColumn("year", F.substring("source_month", 1, 4).cast("int"))
             .withColumn("month", F.substring("source_month", 6, 2).cast("int"))

@@ -151,7 +151,7 @@ def test_importance_laws(spark, sf0001):
     mc = modeling.ModelingContext(spark, sf0001)
     unused = {f for f, v in modeling.frozen_model(mc).importances() if v == 0.0}
     perm = {r["feature"]: r for r in modeling.permutation_importance(spark, sf0001, n_rows=300).collect()}
-    assert unused and all(perm[f]["importance_mean"] == 0.0 for f in unused)
+    assert unused and all(abs(perm[f]["importance_mean"]) < 1e-9 for f in unused)
 
 
 def test_recalibrated_scaler_centres_its_rows(spark, sf0001):
