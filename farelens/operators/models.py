@@ -126,6 +126,22 @@ _MLLIB_LOADERS = {
 }
 
 
+def sum_arrays(df: DataFrame, column: str, weight: str | None = None) -> np.ndarray:
+    """Element-wise sum over rows of an array column (optionally times a weight column).
+
+    The sum runs on the executors as a grouped aggregate keyed by array
+    position, so the driver receives one number per position, not one
+    array per task.
+    """
+    w = F.col(weight) if weight else F.lit(1.0)
+    parts = df.select(F.posexplode(column).alias("pos", "v"), w.alias("w"))
+    rows = parts.groupBy("pos").agg(F.sum(F.col("v") * F.col("w")).alias("s")).collect()
+    out = np.zeros(len(rows))
+    for r in rows:
+        out[r["pos"]] = r["s"]
+    return out
+
+
 # ----------------------------------------------------------------------------- linear SVR
 
 
@@ -169,10 +185,12 @@ def fit_linear_svr(df: DataFrame, features: list[str], label: str, weight: str |
     for _ in range(max_iter):
         parts = data.mapInPandas(
             _partition_gram(list(features), label, weight, theta, epsilon), "h array<double>, g array<double>, loss double"
-        ).collect()
-        h = np.eye(k) + 2 * C * sum((np.array(p["h"]).reshape(k, k) for p in parts), np.zeros((k, k)))
-        g = theta - 2 * C * sum((np.array(p["g"]) for p in parts), np.zeros(k))
-        obj = 0.5 * float(theta @ theta) + C * sum(p["loss"] for p in parts)
+        )
+        # One array holds the task's Gram matrix, gradient and loss; executors add them up.
+        sums = sum_arrays(parts.select(F.concat("h", "g", F.array("loss")).alias("a")), "a")
+        h = np.eye(k) + 2 * C * sums[: k * k].reshape(k, k)
+        g = theta - 2 * C * sums[k * k : k * k + k]
+        obj = 0.5 * float(theta @ theta) + C * float(sums[-1])
         step = np.linalg.solve(h, g)
         theta = theta - step
         if np.max(np.abs(step)) < tol or (prev is not None and abs(prev - obj) <= tol * max(1.0, abs(obj))):
@@ -282,11 +300,13 @@ def fit_mlp(df: DataFrame, features: list[str], label: str, weight: str | None,
             _train_epoch(list(features), label, weight, flat.tolist(), shapes, state, float(p["learning_rate"]),
                          int(p["batch_size"]), epoch, SEED),
             "w array<double>, rows bigint",
-        ).collect()
-        if not parts:
+        )
+        # Row-weighted average of the tasks' copies, summed on the executors.
+        avg = sum_arrays(parts.select(F.concat("w", F.array(F.lit(1.0))).alias("a"), F.col("rows").cast("double").alias("r")), "a", "r")
+        total = avg[-1]
+        if total <= 0:
             break
-        total = sum(r["rows"] for r in parts)
-        flat = sum(np.array(r["w"]) * r["rows"] for r in parts) / total
+        flat = avg[:-1] / total
         model = {"sizes": sizes, "weights": flat.tolist(), "shapes": [list(s) for s in shapes]}
         loss = valid.select(((mlp_column(model, features) - F.col(label)) ** 2).alias("e")).agg(F.avg("e")).first()[0]
         if loss is None or best_loss is None or loss < best_loss - 1e-4:
