@@ -55,6 +55,8 @@ DEFAULT_PARAMS: dict[str, dict] = {
     "neural_network": {"hidden": [32], "learning_rate": 0.001, "epochs": 10, "batch_size": 16384, "validation_share": 0.1},
 }
 SEED = 42
+# Training rows per task worth spreading a small training set for.
+ROWS_PER_TASK = 100_000
 
 
 @dataclass
@@ -450,12 +452,18 @@ def fit_model(
     if fam in MLLIB_FAMILIES:
         est = _mllib_estimator(fam, p, label, weight, data)
         cols = [label] + ([weight] if weight else [])
-        vectors = _assembled(data, features, "skip").select("_features", *cols)
-        # Small training sets may arrive in a single partition; spread them over the cores.
+        vectors = _assembled(data, features, "skip").select("_features", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+        rows = vectors.count()
+        # Spread a training set over the cores when it is large enough to gain from it
+        # (about 100k rows per task); small sets stay in few tasks, where MLlib's cost
+        # is per-job scheduling and concurrent fits use the cores instead.
         parallelism = data.sparkSession.sparkContext.defaultParallelism
-        if vectors.rdd.getNumPartitions() < parallelism:
-            vectors = vectors.repartition(parallelism)
-        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+        target = max(1, min(parallelism, -(-rows // ROWS_PER_TASK)))
+        if vectors.rdd.getNumPartitions() < target:
+            spread = vectors.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+            spread.count()
+            vectors.unpersist()
+            vectors = spread
         try:
             fitted = est.fit(vectors)
         finally:

@@ -19,6 +19,7 @@ from farelens.streaming import pipelines as sp
 
 
 def stream_clean_trips_into(spark: SparkSession, source: str, months: list[str], out: str, pattern: str = "trips*.parquet") -> DataFrame:
+    """Clean new trip files of ``source`` into ``out``; a rerun with the same ``out`` resumes."""
     sp.use_rocksdb_state(spark)
     stream = sp.clean_stream(sp.read_trip_stream(spark, source, pattern), months)
     sp.run_to_end(sp.append_to_files(stream, os.path.join(out, "trips"), os.path.join(out, "_checkpoint")))
@@ -32,6 +33,7 @@ def stream_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_monthly_fare_summary_into(spark: SparkSession, source: str, out: str, pattern: str = "trips*.parquet") -> DataFrame:
+    """Maintain the monthly fare summary of new trip files of ``source`` in ``out``."""
     sp.use_rocksdb_state(spark)
     stream = sp.monthly_fare_stream(sp.read_trip_stream(spark, source, pattern))
     path = os.path.join(out, "summary")
@@ -59,6 +61,7 @@ GROUP BY 1"""
 
 
 def stream_monthly_quality_counts_into(spark: SparkSession, source: str, out: str, pattern: str = "trips*.parquet") -> DataFrame:
+    """Maintain the per-month quality counts of new trip files of ``source`` in ``out``."""
     stream = sp.quality_count_stream(sp.read_trip_stream(spark, source, pattern))
     path = os.path.join(out, "quality")
     sp.run_to_end(sp.overwrite_table(stream, path, os.path.join(out, "_checkpoint"), sp.quality_report_from_counts))
@@ -71,6 +74,7 @@ def stream_monthly_quality_counts(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_quote_scoring_into(spark: SparkSession, folder: str, source: str, out: str, pattern: str = "quote_requests*.parquet") -> DataFrame:
+    """Price new request files of ``source`` with the frozen model of ``folder``; answers go to ``out``."""
     sp.use_rocksdb_state(spark)
     mc = ModelingContext(spark, folder)
     model = frozen_model(mc)

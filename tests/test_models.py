@@ -184,3 +184,25 @@ def test_zone_quantiles_within_rank_error(spark, sf001):
             tol = max(1.0, 0.01 * n)
             assert lo - tol <= q * n <= hi + tol
         assert got[zone]["trips"] == n
+
+
+def test_network_learns_a_toy_function(spark):
+    df, x1, x2, y = _toy(spark, 2000, seed=3)
+    before = float(np.mean((y - y.mean()) ** 2))
+    params = {"hidden": [16], "epochs": 30, "batch_size": 64, "learning_rate": 0.01, "validation_share": 0.1}
+    model = md.fit_model(md.ModelSpec("neural_network", params), df.repartition(2), ["x1", "x2"])
+    scored = model.transform(df).select(((F.col("prediction") - F.col("total_fare_amount")) ** 2).alias("e"))
+    after = scored.agg(F.avg("e")).first()[0]
+    assert after < 0.2 * before
+    flat = md.mlp_forward  # the Spark prediction equals the numpy forward pass
+    net = model.fitted
+    shapes = [tuple(s) for s in net["shapes"]]
+    w = np.array(net["weights"])
+    layers, pos = [], 0
+    for s in shapes:
+        size = int(np.prod(s))
+        layers.append(w[pos : pos + size].reshape(s))
+        pos += size
+    rows = model.transform(df.limit(5)).select("x1", "x2", "prediction").collect()
+    want = flat(layers, np.array([[r["x1"], r["x2"]] for r in rows]))
+    assert [r["prediction"] for r in rows] == pytest.approx(list(want), rel=1e-9)
