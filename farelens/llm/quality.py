@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelens.llm.wordhash import hash_words, in_chunks
@@ -115,23 +115,20 @@ def train_grades(docs: DataFrame, ratings: DataFrame, rows: int = TRAIN_ROWS) ->
     return fit_grades(x, rated["grade"].to_numpy())
 
 
-def grade_documents(docs: DataFrame, model: GradeModel, wanted: int = WANTED_GRADE) -> DataFrame:
-    """Expected grade and chance to reach grade ``wanted`` of every row.
+def grade_texts(text: Column, model: GradeModel, wanted: int = WANTED_GRADE) -> Column:
+    """``expected_grade`` and ``tail_probability`` (the chance to reach grade ``wanted``) of a text, as a struct.
 
-    Returns ``doc_id``, ``expected_grade`` and ``tail_probability``. A null or empty text has no
-    features and is judged by the thresholds alone.
+    A null or empty text has no features and is judged by the thresholds alone.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in batches:
-            texts, ids = frame["text"].tolist(), frame["doc_id"]
-            for a in range(0, len(texts), 1000):
-                tail = model.tail(np.stack(list(text_features(texts[a : a + 1000]))))
-                yield pd.DataFrame(
-                    {"doc_id": ids.iloc[a : a + 1000], "expected_grade": tail.sum(axis=1), "tail_probability": tail[:, wanted - 1]}
-                )
+    @F.pandas_udf("expected_grade double, tail_probability double")
+    def grade(texts: pd.Series) -> pd.DataFrame:
+        values = texts.tolist()
+        parts = [model.tail(np.stack(list(text_features(values[a : a + 1000])))) for a in range(0, len(values), 1000)]
+        tail = np.concatenate(parts) if parts else np.zeros((0, len(model.thresholds)))
+        return pd.DataFrame({"expected_grade": tail.sum(axis=1), "tail_probability": tail[:, wanted - 1]})
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, expected_grade double, tail_probability double")
+    return grade(text)
 
 
 def quality_ratings(labels: DataFrame) -> DataFrame:
@@ -143,4 +140,5 @@ def grade_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Grade every document with a model fitted on the labelled ones; ``kept`` marks those to keep."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = train_grades(docs, quality_ratings(spark.read.parquet(f"{folder}/labels.parquet")))
-    return grade_documents(docs, model).withColumn("kept", F.col("tail_probability") >= CUT)
+    graded = docs.select("doc_id", grade_texts(F.col("text"), model).alias("grade"))
+    return graded.select("doc_id", "grade.*").withColumn("kept", F.col("tail_probability") >= CUT)

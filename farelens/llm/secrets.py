@@ -112,24 +112,28 @@ def entropy_spans(text: Column, allowed: Sequence[str]) -> Column:
     return F.filter(runs, suspect)
 
 
-def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
-    """Add ``secrets`` to every row: an array of (start, place, end, kind, found), by start and kind.
+def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
+    """All secrets in a text: an array of (start, place, end, kind, found), by start and kind.
 
     Kinds are ``assign`` (a secret's name with a value of 8 or more characters), ``access`` (access
     keys of 16 or more), ``hex`` (32 or more hexadecimal digits) and ``entropy``. Entropy adds strings
-    that touch no span of the other kinds. A null or empty text has none. All other columns stay.
+    that touch no span of the other kinds. A null or empty text has none.
     """
-    text = F.coalesce("text", F.lit(""))
+    text = F.coalesce(text, F.lit(""))
     assign = F.filter(
         find_spans(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 8
     )
     known = F.concat(assign, find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex"))
-    more = F.filter(
-        entropy_spans(text, allowed),
-        lambda e: ~F.exists("known_secrets", lambda s: (s["start"] < e["end"]) & (e["start"] < s["end"])),
-    )
-    found = docs.withColumn("known_secrets", known)
-    return found.withColumn("secrets", F.array_sort(F.concat("known_secrets", more))).drop("known_secrets")
+
+    def add_entropy(spans: Column) -> Column:
+        more = F.filter(
+            entropy_spans(text, allowed),
+            lambda e: ~F.exists(spans, lambda s: (s["start"] < e["end"]) & (e["start"] < s["end"])),
+        )
+        return F.array_sort(F.concat(spans, more))
+
+    # The one-element array makes the known spans a value that is computed once per text.
+    return F.transform(F.array(known), add_entropy)[0]
 
 
 def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
@@ -140,8 +144,12 @@ def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
         piece = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(ahead, piece).otherwise(state["out"]).alias("out"))
 
-    done = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut)
-    return F.when(F.size(spans) > 0, F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))).otherwise(text)
+    def mask_all(found: Column) -> Column:
+        done = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut)
+        last = F.transform(F.array(done), lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))[0]
+        return F.when(F.size(found) > 0, last).otherwise(text)
+
+    return F.transform(F.array(spans), mask_all)[0]
 
 
 def join_spans(spans: Column) -> Column:
@@ -151,7 +159,8 @@ def join_spans(spans: Column) -> Column:
 
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secret spans of every document, with counts and a digest of the known formats."""
-    found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = docs.select("doc_id", secret_spans(F.col("text")).alias("secrets"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
