@@ -28,7 +28,8 @@ from farelens.operators.joins import lookup_join
 
 WINDOW = 50
 ANCHOR = 10
-BROADCAST_ROWS = 500_000
+# Rows of these tables carry lists as long as a document has repeated parts.
+BROADCAST_ROWS = 10_000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
