@@ -27,6 +27,7 @@ VOCABULARY = 4000
 SHORTEST, LONGEST = 3, 9
 LEAST_TEXTS = 4
 LEAST_WEIGHT = 1.0
+ONE_WAY = 0.7
 CUT = 0.3
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
@@ -134,7 +135,13 @@ def learn_insults(texts: DataFrame, most: int = VOCABULARY) -> dict[str, float]:
     counts = counts.groupBy("term").agg(F.sum("with_toxic").alias("a"), F.sum("with_clean").alias("b"))
     odds = F.log((F.col("a") + 0.5) / (n_toxic + 1)) - F.log((F.col("b") + 0.5) / (n_clean + 1))
     error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5) * (F.col("b") > 0).cast("int"))
-    told = counts.where(F.col("a") >= LEAST_TEXTS).withColumn("weight", odds - error).where(F.col("weight") >= LEAST_WEIGHT)
+    counts = counts.where(F.col("a") >= LEAST_TEXTS)
+    # A beginning that nearly always goes on in one way says no more than the longer entry, and would
+    # also match harmless words.
+    shorter = F.when(F.col("term").endswith("*"), F.expr("left(term, length(term) - 2)")).otherwise(F.substring("term", 1, LONGEST))
+    longer = counts.groupBy(F.concat(shorter, F.lit("*")).alias("term")).agg(F.max("a").alias("longest"))
+    counts = counts.join(longer, "term", "left").where(F.coalesce(F.col("longest") < ONE_WAY * F.col("a"), F.lit(True)))
+    told = counts.withColumn("weight", odds - error).where(F.col("weight") >= LEAST_WEIGHT)
     top = told.orderBy(F.desc(F.col("weight") * F.sqrt("a")), "term").limit(most)
     return {r["term"]: r["weight"] for r in top.collect()}
 
