@@ -1,9 +1,8 @@
 """Statistics shared by reports, evaluation and drift: histograms, quantiles, error metrics.
 
 Histograms are computed in two cheap passes: one aggregate for each group's
-range (a handful of numbers per group reach the driver), then one grouped
-count of bin indexes. Empty bins are restored by joining the counts onto the
-full, driver-built grid of groups and bins, which is small by construction.
+range, then one grouped count of bin indexes. Empty bins are restored by
+joining the counts onto the full grid of groups and bins.
 """
 
 from __future__ import annotations
@@ -13,10 +12,11 @@ import math
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Groups a histogram may have; the grid of groups and bins is built on the driver.
-MAX_HISTOGRAM_GROUPS = 10_000
+from farelens.session import work_root
+
+# Group ranges up to this many are broadcast; more are joined by a shuffle.
+LOCAL_GROUPS = 10_000
 
 
 def fare_label(total: str = "total_amount", tip: str = "tip_amount") -> Column:
@@ -114,6 +114,7 @@ def histogram(
     shared_range: bool = False,
     fixed_range: tuple[float, float] | None = None,
     outside: str = "clamp",
+    max_local: int = LOCAL_GROUPS,
 ) -> DataFrame:
     """Equal-width histogram of ``value``, optionally per ``group``.
 
@@ -130,58 +131,37 @@ def histogram(
     spark = df.sparkSession
     gcol = F.col(group) if group else F.lit("")
     data = df.select(gcol.alias("_g"), F.col(value).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    stats = data.groupBy("_g").agg(
-        F.min("_x").alias("mn"), F.max("_x").alias("mx"), F.count(F.lit(1)).alias("n")
-    ).limit(MAX_HISTOGRAM_GROUPS + 1).collect()
-    if len(stats) > MAX_HISTOGRAM_GROUPS:
-        raise ValueError("too many histogram groups")
-    if not stats:
-        schema = ([T.StructField(group, T.StringType())] if group else []) + [
-            T.StructField("bin", T.IntegerType()),
-            T.StructField("lo", T.DoubleType()),
-            T.StructField("hi", T.DoubleType()),
-            T.StructField("trips", T.LongType()),
-            T.StructField("density", T.DoubleType()),
-        ]
-        return spark.createDataFrame([], T.StructType(schema))
+    stats = data.groupBy("_g").agg(F.min("_x").alias("mn"), F.max("_x").alias("mx"), F.count(F.lit(1)).alias("_n"))
+    rows = stats.limit(max_local + 1).collect()
+    few = len(rows) <= max_local
+    if few:
+        stats = F.broadcast(spark.createDataFrame(rows, stats.schema))
+    else:
+        work_root(spark)
+        stats = stats.checkpoint(eager=True)
+    lo, hi = F.col("mn"), F.col("mx")
     if fixed_range is not None:
-        ranges = {r["_g"]: (float(fixed_range[0]), float(fixed_range[1])) for r in stats}
+        lo, hi = F.lit(float(fixed_range[0])), F.lit(float(fixed_range[1]))
     elif shared_range or not group:
-        lo, hi = min(r["mn"] for r in stats), max(r["mx"] for r in stats)
-        ranges = {r["_g"]: (lo, hi) for r in stats}
-    else:
-        ranges = {r["_g"]: (r["mn"], r["mx"]) for r in stats}
-    counts_n = {r["_g"]: r["n"] for r in stats}
-
-    grid = []
-    for g, (lo, hi) in ranges.items():
-        if hi > lo:
-            w = (hi - lo) / bins
-            for k in range(1, bins + 1):
-                grid.append((g, k, lo + (k - 1) * w, lo + k * w, w, counts_n[g]))
-        else:
-            grid.append((g, 1, lo, hi, 0.0, counts_n[g]))
-    grid_df = spark.createDataFrame(grid, "_g string, bin int, lo double, hi double, _w double, _n bigint")
-
-    lo_map = F.create_map(*[x for g, (lo, _) in ranges.items() for x in (F.lit(g), F.lit(lo))])
-    w_map = F.create_map(
-        *[x for g, (lo, hi) in ranges.items() for x in (F.lit(g), F.lit((hi - lo) / bins if hi > lo else 0.0))]
+        low, high = (stats.agg(F.min("mn"), F.max("mx")).first())
+        lo, hi = F.lit(low).cast("double"), F.lit(high).cast("double")
+    width = F.when(hi > lo, (hi - lo) / bins).otherwise(0.0)
+    ranges = stats.select("_g", "_n", lo.alias("_lo"), hi.alias("_hi"), width.alias("_w"))
+    k = F.col("bin")
+    grid = ranges.select("*", F.explode(F.sequence(F.lit(1), F.when(F.col("_w") > 0, bins).otherwise(1))).alias("bin")).select(
+        "_g", "_n", "_w", "bin", (F.col("_lo") + (k - 1) * F.col("_w")).alias("lo"),
+        F.when(F.col("_w") > 0, F.col("_lo") + k * F.col("_w")).otherwise(F.col("_hi")).alias("hi"),
     )
-    hi_map = F.create_map(*[x for g, (_, hi) in ranges.items() for x in (F.lit(g), F.lit(hi))])
-    lo_c, w_c, hi_c = F.element_at(lo_map, F.col("_g")), F.element_at(w_map, F.col("_g")), F.element_at(hi_map, F.col("_g"))
-    binned = data
+    binned = data.join(ranges, "_g")
     if outside == "drop":
-        binned = binned.where((F.col("_x") >= lo_c) & (F.col("_x") <= hi_c))
-    counts = binned.groupBy("_g", _bin_index(F.col("_x"), lo_c, w_c, bins).alias("bin")).agg(
+        binned = binned.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
+    counts = binned.groupBy("_g", _bin_index(F.col("_x"), F.col("_lo"), F.col("_w"), bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("trips")
     )
     out = (
-        grid_df.join(counts, ["_g", "bin"], "left")
+        grid.join(counts, ["_g", "bin"], "left")
         .withColumn("trips", F.coalesce(F.col("trips"), F.lit(0)).cast("bigint"))
-        .withColumn(
-            "density",
-            F.when(F.col("_w") > 0, F.col("trips") / (F.col("_n") * F.col("_w"))).cast("double"),
-        )
+        .withColumn("density", F.when(F.col("_w") > 0, F.col("trips") / (F.col("_n") * F.col("_w"))).cast("double"))
     )
     cols = ([F.col("_g").alias(group)] if group else []) + ["bin", "lo", "hi", "trips", "density"]
     return out.select(*cols)

@@ -45,7 +45,8 @@ DATE_FLOOR = dt.datetime(2023, 12, 1)
 
 
 def _floor_literal(floor: dt.datetime) -> Column:
-    return F.lit(floor).cast("timestamp_ntz")
+    # As text: a datetime literal would be an instant and shift with the session's time zone.
+    return F.lit(floor.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def dedupe_copies(df: DataFrame, key: str = "trip_id") -> DataFrame:
@@ -118,42 +119,6 @@ def first_failed_rule(floor: dt.datetime = DATE_FLOOR) -> Column:
     return expr
 
 
-def drop_critical_nulls(df: DataFrame) -> DataFrame:
-    """Drop rows missing either time, the distance, either zone, the total or the tip."""
-    return df.where(not_null([c for c in CRITICAL_COLUMNS if c in df.columns]))
-
-
-def filter_date_floor(df: DataFrame, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
-    """Keep pickups on or after the floor; there is no upper bound."""
-    return df.where(F.col(PICKUP) >= _floor_literal(floor))
-
-
-def select_relevant(df: DataFrame) -> DataFrame:
-    """Keep the cleaned columns that exist in ``df``, in their standard order."""
-    return df.select(*[c for c in CLEAN_COLUMNS if c in df.columns])
-
-
-def drop_remaining_nulls(df: DataFrame) -> DataFrame:
-    """Drop rows with a null in any column."""
-    return df.dropna(how="any")
-
-
-def filter_temporal(df: DataFrame) -> DataFrame:
-    """Keep trips whose dropoff is not before the pickup (equal is kept)."""
-    return df.where(F.col(DROPOFF) >= F.col(PICKUP))
-
-
-def filter_spatial(df: DataFrame) -> DataFrame:
-    """Keep non-negative distances (zero is kept)."""
-    return df.where(F.col("trip_distance") >= 0)
-
-
-def filter_monetary(df: DataFrame) -> DataFrame:
-    """Keep 0 < total < 500 and 3 <= fare < 500."""
-    total, fare = F.col("total_amount"), F.col("fare_amount")
-    return df.where((total > 0) & (total < 500) & (fare >= 3) & (fare < 500))
-
-
 def clean_training(df: DataFrame, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
     """Training-mode cleaning: rules, then one row per trip, defaults filled, columns projected.
 

@@ -436,6 +436,7 @@ def fit_model(
     weight: str | None = None,
     scale_columns: list[str] | None = None,
     scaler: ScalerModel | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> FareModel:
     """Fit a family on rows with every feature and the label present.
 
@@ -454,12 +455,10 @@ def fit_model(
         cols = [label] + ([weight] if weight else [])
         vectors = _assembled(data, features, "skip").select("_features", *cols).persist(StorageLevel.MEMORY_AND_DISK)
         rows = vectors.count()
-        # Spread a training set over the cores when it is large enough to gain from it
-        # (about 100k rows per task); small sets stay in few tasks, where MLlib's cost
-        # is per-job scheduling and concurrent fits use the cores instead.
-        parallelism = data.sparkSession.sparkContext.defaultParallelism
-        target = max(1, min(parallelism, -(-rows // ROWS_PER_TASK)))
-        if vectors.rdd.getNumPartitions() < target:
+        # The number of tasks follows from the rows alone, so that the same data give the
+        # same trees on any cluster.
+        target = max(1, -(-rows // rows_per_task))
+        if vectors.rdd.getNumPartitions() != target:
             spread = vectors.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
             spread.count()
             vectors.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farelens.operators import evaluation as ev
 from farelens.operators import features as ft
-from farelens.plans.features import small_zones, tariff_sql_over
+from farelens.plans.features import zone_attributes, tariff_sql_over
 from farelens.plans.inputs import ALL_SPLITS_SQL, clean_drift_trips, clean_train_trips, tables, test_trips
 from farelens.sources.tables import PICKUP, TripTables
 
@@ -20,11 +20,11 @@ _NEEDED = (PICKUP, "trip_distance", "PULocationID", "DOLocationID")
 
 def tariff_predictions(t: TripTables, trips: DataFrame) -> DataFrame:
     """Trips with a label and every input of the estimate, and the estimate as prediction."""
-    dim = small_zones(t)
+    dim, small = zone_attributes(t)
     labelled = ft.with_label(trips).where(F.col(ft.LABEL).isNotNull())
     for c in _NEEDED:
         labelled = labelled.where(F.col(c).isNotNull())
-    est = ft.with_tariff(ft.with_zones(ft.with_calendar(labelled), dim, small=True))
+    est = ft.with_tariff(ft.with_zones(ft.with_calendar(labelled), dim, small=small))
     return est.select(
         "trip_id", PICKUP, "trip_distance", "PULocationID", "DOLocationID",
         F.col(ft.LABEL).alias("actual"), F.col("est_total_fare_without_tolls").alias("predicted"),

@@ -32,12 +32,11 @@ class FeatureContext:
         return ft.engineered(trips, self.dim, self.unknown, small=self.small)
 
 
-def small_zones(t: TripTables) -> DataFrame:
-    """The zone attributes (no points) as a local table, after checking their size."""
-    local = small_table(ft.zone_dimension(t.zones()))
-    if local is None:
-        raise ValueError("zone table is larger than a dimension may be")
-    return local
+def zone_attributes(t: TripTables) -> tuple[DataFrame, bool]:
+    """The zone attributes (no points), and whether they are small enough to broadcast."""
+    dim = ft.zone_dimension(t.zones())
+    local = small_table(dim)
+    return (dim, False) if local is None else (local, True)
 
 
 def trip_duration_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +133,8 @@ SELECT trip_id, pu_lat, pu_lon, do_lat, do_lon, {HAVERSINE_SQL} AS haversine_mil
 def zone_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Borough, service zone, Manhattan and congestion-area flags of both ends of each clean train trip."""
     t = tables(spark, folder)
-    dim = small_zones(t)
-    df = ft.with_zones(clean_train_trips(t), dim, small=True)
+    dim, small = zone_attributes(t)
+    df = ft.with_zones(clean_train_trips(t), dim, small=small)
     return df.select(
         "trip_id", "pu_borough", "pu_service_zone", "do_borough", "do_service_zone",
         F.col("pu_manhattan").cast("int").alias("pu_manhattan"), F.col("do_manhattan").cast("int").alias("do_manhattan"),
@@ -153,8 +152,8 @@ FROM zoned"""
 def tariff_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The rule-based tariff estimate of each clean train trip, as six components and their sum."""
     t = tables(spark, folder)
-    dim = small_zones(t)
-    df = ft.with_tariff(ft.with_zones(ft.with_calendar(clean_train_trips(t)), dim, small=True))
+    dim, small = zone_attributes(t)
+    df = ft.with_tariff(ft.with_zones(ft.with_calendar(clean_train_trips(t)), dim, small=small))
     return df.select("trip_id", *ft.TARIFF_FEATURES)
 
 

@@ -35,7 +35,7 @@ class ModelingContext:
         self.tables: TripTables = tables(spark, folder)
         self.features = FeatureContext(self.tables)
         self.store = VersionedStore(spark, name="models")
-        self.key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:10]
+        self.key = hashlib.sha1((folder if "://" in folder else os.path.abspath(folder)).encode()).hexdigest()[:10]
         self._cache: dict[str, DataFrame] = {}
 
     def materialized(self, name: str, build) -> DataFrame:

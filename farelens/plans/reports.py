@@ -351,10 +351,11 @@ def zone_pair_fare_matrix(spark: SparkSession, folder: str) -> DataFrame:
     fare review: flat-rate and cross-borough routes stand out at once.
     """
     from farelens.operators import features as ft
-    from farelens.plans.features import small_zones
+    from farelens.plans.features import zone_attributes
 
     t = tables(spark, folder)
-    zoned = ft.with_zones(clean_train_trips(t), small_zones(t), small=True)
+    dim, small = zone_attributes(t)
+    zoned = ft.with_zones(clean_train_trips(t), dim, small=small)
     fare = F.col("total_amount") - F.col("tip_amount")
     return zoned.groupBy("pu_borough", "do_borough").agg(
         F.count(F.lit(1)).alias("trips"), F.avg(fare).alias("mean_fare"), F.avg("trip_distance").alias("mean_distance")

@@ -16,12 +16,13 @@ from farelens.plans.inputs import SPLIT_MONTHS_SQL, clean_drift_trips, clean_tra
 from farelens.session import run_folder
 from farelens.sources import ingest
 from farelens.sources.store import VersionedStore, append_metrics, metrics_history_path
-from farelens.sources.tables import REQUIRED_TRIP_COLUMNS, check_columns
+from farelens.sources.tables import REQUIRED_TRIP_COLUMNS, check_columns, check_each_file
 
 
 def ingest_trip_months_into(spark: SparkSession, folder: str, store: str, dry_run: bool = False) -> DataFrame:
     t = tables(spark, folder)
     check_columns(spark, t.path("trips"), REQUIRED_TRIP_COLUMNS)
+    check_each_file(spark, t.path("trips"), REQUIRED_TRIP_COLUMNS)
     return ingest.ingest_months(spark, t.manifest(), t.trips(), store, dry_run)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,12 @@ class VersionedStore:
         return entry
 
     def write_dataset(self, name: str, df: DataFrame, active_features: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as the next version of ``name``; return the appended manifest row."""
+        """Store ``df`` as the next version of ``name``; return the appended manifest row.
+
+        Every attempt writes a folder of its own, and the manifest row names the one that counts.
+        """
         version = self.latest_version(name) + 1
-        path = os.path.join(self.root, name, f"v={version}")
+        path = os.path.join(self.root, name, f"v={version}-{uuid.uuid4().hex[:8]}")
         df.write.mode("errorifexists").parquet(path)
         count = self.spark.read.parquet(path).count()
         return self._append(name, version, "dataset", path, count, list(df.columns), list(active_features or []))
@@ -67,7 +71,7 @@ class VersionedStore:
     def save_model(self, name: str, model, active_features: list[str] | None = None) -> tuple[int, str]:
         """Store a fitted model as the next version of ``name``."""
         version = self.latest_version(name) + 1
-        path = os.path.join(self.root, name, f"v={version}")
+        path = os.path.join(self.root, name, f"v={version}-{uuid.uuid4().hex[:8]}")
         model.save(self.spark, path)
         self._append(name, version, "model", path, None, [], list(active_features or model.features))
         return version, path

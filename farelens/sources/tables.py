@@ -87,8 +87,6 @@ QUOTE_SCHEMA = T.StructType(
     ]
 )
 
-# Upper bound on rows of the month manifest that is read onto the driver.
-MAX_MANIFEST_ROWS = 100_000
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -111,6 +109,15 @@ def check_columns(spark: SparkSession, path: str, required: tuple[str, ...]) ->
         raise ValueError(f"{path} lacks required columns: {', '.join(missing)}")
 
 
+def check_each_file(spark: SparkSession, path: str, required: tuple[str, ...]) -> None:
+    """Fail when a file at ``path`` holds rows but no value at all in a required column."""
+    held = spark.read.schema(TRIP_SCHEMA).parquet(path).groupBy(F.col("_metadata.file_path").alias("file"))
+    counts = held.agg(*[F.count(c).alias(c) for c in required])
+    bad = counts.where(" or ".join(f"`{c}` = 0" for c in required)).orderBy("file").first()
+    if bad:
+        raise ValueError(f"{bad['file']} lacks required columns: {', '.join(c for c in required if bad[c] == 0)}")
+
+
 def read_trips(spark: SparkSession, path: str, columns: list[str] | None = None, check: bool = True) -> DataFrame:
     """Read trip deliveries with the explicit trip schema.
 
@@ -184,19 +191,15 @@ class TripTables:
     def split_months(self) -> dict[str, list[str]]:
         """Month labels of each manifest split, read once onto the driver.
 
-        The manifest has one row per delivered month file, so it is a small
-        configuration table; its size is checked before it is collected.
+        Only different months are collected: twelve a year, however many rows the manifest has.
         """
         if self._months is None:
             rows = (
                 self.manifest()
                 .select("split", month_label(F.col("year"), F.col("month")).alias("ym"))
                 .distinct()
-                .limit(MAX_MANIFEST_ROWS + 1)
                 .collect()
             )
-            if len(rows) > MAX_MANIFEST_ROWS:
-                raise ValueError("month manifest is larger than expected")
             months: dict[str, list[str]] = {}
             for r in rows:
                 months.setdefault(r["split"], []).append(r["ym"])

@@ -116,21 +116,29 @@ def test_quote_law(spark, odd):
 
 
 def test_search_space_sizes():
-    configs = tu.random_configs(20)
-    assert len(configs) == 20 and len({repr(c) for c in configs}) == 20
-    assert tu.random_configs(20) == configs
-    sizes = {f: len(tu.grid_configs(f)) for f in tu.GRID_SPACES}
-    assert sizes["gradient_boosting"] == 81 and sizes["random_forest"] == 27 and sizes["linear_regression"] == 2
-    assert all(sizes[f] == 4 for f in ("ridge", "neural_network", "svm", "decision_tree"))
+    specs = tu.random_specs(20)
+    assert len(specs) == 20 and tu.random_specs(20) == specs
+    sizes = {f: len(tu.grid_specs(f)) for f in tu.GRID_SPACE}
+    assert sizes == {"gradient_boosting": 81, "random_forest": 27, "linear": 2, "ridge": 4, "neural_network": 4,
+                     "linear_svr": 4, "decision_tree": 4}
 
 
-def test_global_rank_and_folds(spark):
+def test_contiguous_folds(spark):
     df = spark.createDataFrame([(i, (i * 7919) % 1000) for i in range(1000)], "trip_id long, k long").repartition(5)
-    ranked = {r["trip_id"]: r["_rank"] for r in tu.global_rank(df, ["k", "trip_id"]).collect()}
+    fold = {r["trip_id"]: r["fold"] for r in tu.contiguous_folds(df, ["k", "trip_id"]).collect()}
     order = sorted(range(1000), key=lambda i: ((i * 7919) % 1000, i))
-    assert [ranked[i] for i in order] == list(range(1000))
-    folds = tu.contiguous_folds(df.limit(1000), ["k", "trip_id"]).groupBy("fold").count().collect()
-    assert sorted(r["count"] for r in folds) == [333, 333, 334]
+    assert [fold[i] for i in order] == [1] * 334 + [2] * 333 + [3] * 333
+    few = tu.contiguous_folds(df.limit(2), ["k", "trip_id"]).collect()
+    assert sorted(r["fold"] for r in few) == [1, 2]
+
+
+def test_equal_settings_share_a_fit_and_failures_are_kept(spark):
+    rows = spark.range(90).selectExpr("cast(id as double) x", "2.0 * id + 1 total_fare_amount", "cast(id % 3 + 1 as int) fold")
+    specs = [md.ModelSpec("linear", {}), md.ModelSpec("linear", {"l2": 1}), md.ModelSpec("unknown", {})]
+    trials = tu.run_trials(specs, rows, ["x"], [])
+    assert trials[0]["cv_mae"] == trials[1]["cv_mae"] < 1e-6
+    assert trials[2]["failed"] and trials[2]["cv_mae"] is None
+    assert [r["best"] for r in tu.trials_frame(spark, trials, "best").orderBy("trial").collect()] == [True, False, False]
 
 
 def test_tree_models_beat_the_mean(spark, sf0001):

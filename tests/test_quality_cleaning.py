@@ -108,3 +108,14 @@ def test_schema_check(spark, sf001):
     rows = {(r["name"], r["column"]): r for r in quality.check_trip_schema(spark, sf001).collect()}
     assert rows[("required_columns", None)]["passed"]
     assert rows[("is_timestamp", "tpep_pickup_datetime")]["detail"] == "timestamp_ntz"
+
+
+def test_date_floor_is_the_same_in_every_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("SELECT timestamp_ntz'2023-11-30 23:59:59' t UNION ALL SELECT timestamp_ntz'2023-12-01 00:00:00'")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert times.where(times["t"] >= cl._floor_literal(cl.DATE_FLOOR)).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

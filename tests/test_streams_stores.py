@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from farelens.functions.stats import histogram
+from farelens.operators.sampling import stratified_sample
 from farelens.plans import stores, streams
 from farelens.plans.inputs import clean_train_trips, tables
+from farelens.sources.store import VersionedStore
+from farelens.sources.tables import REQUIRED_TRIP_COLUMNS, check_each_file
 
 
 def _split_files(spark, folder: str, name: str, parts: int) -> tuple[str, list[str]]:
@@ -101,3 +106,32 @@ def test_snapshot_versions_increase(spark, sf0001):
 def test_metrics_history_appends(spark, sf0001):
     rows = stores.append_metrics_history(spark, sf0001).collect()
     assert {r["scope"] for r in rows} == {"model", "month"}
+
+
+def test_snapshot_after_an_interrupted_write(spark, tmp_path):
+    class Broken(VersionedStore):
+        def _append(self, *args):
+            raise RuntimeError("interrupted")
+
+    rows = spark.range(5)
+    with pytest.raises(RuntimeError):
+        Broken(spark, str(tmp_path)).write_dataset("a", rows)
+    entry = VersionedStore(spark, str(tmp_path)).write_dataset("a", rows).first()
+    assert (entry["version"], entry["row_count"]) == (1, 5)
+
+
+def test_a_file_without_a_required_column_fails(spark, sf0001, tmp_path):
+    trips = spark.read.parquet(os.path.join(sf0001, "trips.parquet")).limit(50)
+    path = str(tmp_path / "trips.parquet")
+    trips.coalesce(1).write.parquet(path)
+    check_each_file(spark, path, REQUIRED_TRIP_COLUMNS)
+    trips.drop("fare_amount").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(ValueError, match="fare_amount"):
+        check_each_file(spark, path, REQUIRED_TRIP_COLUMNS)
+
+
+def test_many_strata_and_many_histogram_groups(spark):
+    df = spark.range(600).selectExpr("id trip_id", "cast(id % 40 as string) s", "cast(id % 7 as double) x")
+    assert stratified_sample(df, ["s"], 100, max_strata=5).count() == 100
+    few, many = (sorted(histogram(df, "x", 5, group="s", max_local=n).collect()) for n in (1000, 3))
+    assert few == many and sum(r["trips"] for r in many) == 600
