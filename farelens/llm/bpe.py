@@ -30,7 +30,8 @@ WORD = regex.compile(
 )
 # str.split() takes these for white space; the vocabulary's rules don't.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-REMEMBERED = 1_000_000
+# Entries of each table that a worker remembers; it keeps them from task to task.
+REMEMBERED = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -68,7 +69,7 @@ class TokenAutomaton:
                 for x, x_until in self.right_edge[a]
                 for y, y_until in self.left_edge[b]
             )
-            if len(self.arcs) >= 4 * REMEMBERED:
+            if len(self.arcs) >= 2 * REMEMBERED:
                 self.arcs.clear()
             self.arcs[a, b] = found
         return found

@@ -79,7 +79,7 @@ class Grammar:
         weight = max((self.insults[t] for t in terms_of(word) if t in self.insults), default=0.0)
         kind = INSULT if weight else CUE_OF.get(word, OTHER)
         found = (kind, weight or float(kind == THREAT), ends) if kind or ends else None
-        if len(self.known) >= 1_000_000:
+        if len(self.known) >= 200_000:
             self.known.clear()
         self.known[token] = found
         return found
