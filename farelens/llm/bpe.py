@@ -167,21 +167,23 @@ def load_tokenizer(path: str) -> Tokenizer:
     return Tokenizer(path)
 
 
-def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
     """Encode the ``text`` of every row with the tokenizer file at ``path``, present on every executor.
 
     Returns ``doc_id`` and ``ids`` (binary: little-endian unsigned 32-bit integers), one row per
-    input row. A null or empty text has no ids.
+    input row. A null or empty text has no ids. With ``decode``, ``decoded`` holds the text that the
+    ids decode to; doing both in one pass needs one Python worker per task instead of two.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = load_tokenizer(path)
         for frame in batches:
             texts = frame["text"].tolist()
-            for a, b in in_chunks(texts, 1 << 22):
-                yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[a:b], "ids": [tokenizer.encode(t) for t in texts[a:b]]})
+            for a, b in in_chunks(texts, 1 << 21):
+                out = pd.DataFrame({"doc_id": frame["doc_id"].iloc[a:b], "ids": [tokenizer.encode(t) for t in texts[a:b]]})
+                yield out.assign(decoded=[tokenizer.decode(i) for i in out["ids"]]) if decode else out
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, ids binary" + ", decoded string" * decode)
 
 
 def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
@@ -205,7 +207,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     path = tokenizer_path()
-    coded = decode_ids(encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path), path)
+    coded = encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), path, decode=True)
     return coded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -18,6 +18,7 @@ def test_equals_library(spark):
     library = Tokenizer.from_file(path)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
     rows = decode_ids(encode_texts(docs, path), path).orderBy("doc_id").collect()
+    assert rows == encode_texts(docs, path, decode=True).orderBy("doc_id").collect()
     for text, row in zip(TEXTS, rows, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(row.ids, dtype="<u4").tolist() == ids
