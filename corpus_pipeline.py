@@ -48,8 +48,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode_as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with the text that they decode to."""
-    path = bpe.tokenizer_path()
-    return bpe.decode_ids(bpe.encode_texts(docs, path), path)
+    return bpe.encode_texts(docs, bpe.tokenizer_path(), decode=True)
 
 
 STAGES = [
