@@ -9,6 +9,7 @@ from sqlcheck import assert_same_rows
 
 from farelens.operators import models as md
 from farelens.operators import tuning as tu
+from farelens.operators.boosting import boosted_predictions
 from farelens.plans import modeling, tuning
 
 
@@ -141,6 +142,27 @@ def test_equal_settings_share_a_fit_and_failures_are_kept(spark):
     assert [r["best"] for r in tu.trials_frame(spark, trials, "best").orderBy("trial").collect()] == [True, False, False]
 
 
+def test_boosting_takes_the_best_single_split():
+    rnd = np.random.default_rng(3)
+    x = rnd.integers(0, 9, size=(60, 3)).astype(float)
+    y = rnd.normal(size=60) + 5 * (x[:, 1] > 4)
+    (_, got), = boosted_predictions(x, y, x, [1], max_depth=1, min_leaf=7, learning_rate=1.0)
+    sides = [x[:, i] <= cut for i in range(3) for cut in range(9)]
+    fits = [np.where(s, y[s].mean(), y[~s].mean()) for s in sides if min(s.sum(), (~s).sum()) >= 7]
+    assert np.isclose(((got - y) ** 2).sum(), min(((f - y) ** 2).sum() for f in fits))
+
+
+def test_boosting_settings_that_share_a_fit_score_as_if_alone(spark):
+    rows = spark.range(300).selectExpr("id % 17 AS x", "cast(id % 17 * 2 + id % 5 as double) AS total_fare_amount",
+                                       "cast(id % 3 + 1 as int) AS fold")
+    rows = rows.unionByName(spark.sql("SELECT CAST(null AS BIGINT) AS x, 9.0D AS total_fare_amount, 1 AS fold"))
+    specs = [md.ModelSpec("gradient_boosting", {"rounds": r, "min_leaf": 10}) for r in (3, 30)]
+    together = tu.run_trials(specs, rows, ["x"], [])
+    alone = [tu.run_trials([s], rows, ["x"], [])[0] for s in specs]
+    assert [t["cv_mae"] for t in together] == [t["cv_mae"] for t in alone]
+    assert together[1]["cv_mae"] < together[0]["cv_mae"] and not together[0]["failed"]
+
+
 def test_tree_models_beat_the_mean(spark, sf0001):
     mc = modeling.ModelingContext(spark, sf0001)
     train, test = mc.train_rows(), mc.test_rows()
