@@ -111,7 +111,7 @@ def _mllib_estimator(family: str, p: dict, label: str, weight: str | None, train
                                     featureSubsetStrategy=str(p["max_features"]), seed=SEED, **common)
     elif family == "gradient_boosting":
         est = GBTRegressor(maxIter=int(p["rounds"]), maxDepth=int(p["max_depth"]), stepSize=float(p["learning_rate"]),
-                           minInstancesPerNode=int(p["min_leaf"]), seed=SEED, cacheNodeIds=True, **common)
+                           minInstancesPerNode=int(p["min_leaf"]), seed=SEED, **common)
     else:
         raise ValueError(family)
     if weight:
