@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -244,7 +245,23 @@ def _mlp_grads(params, x, y, w):
     return grads
 
 
-def _train_epoch(features, label, weight, params_flat, shapes, state, lr, batch, epoch, seed):
+def batches_of(frames: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of all frames in batches of ``size``; the last one may be smaller."""
+    held, rows = [], 0
+    for frame in frames:
+        held.append(frame)
+        rows += len(frame)
+        if rows >= size:
+            every = pd.concat(held)
+            whole = rows - rows % size
+            for start in range(0, whole, size):
+                yield every.iloc[start : start + size]
+            held, rows = [every.iloc[whole:]], rows - whole
+    if rows:
+        yield pd.concat(held)
+
+
+def _train_epoch(features, label, weight, params_flat, shapes, state, lr, batch):
     def unflatten(v):
         out, pos = [], 0
         for s in shapes:
@@ -259,22 +276,17 @@ def _train_epoch(features, label, weight, params_flat, shapes, state, lr, batch,
         v = unflatten(state[1])
         t = state[2]
         rows = 0
-        rnd = np.random.default_rng(seed + epoch)
-        for pdf in batches:
+        for pdf in batches_of(batches, batch):
             x = pdf[features].to_numpy(dtype=float)
             y = pdf[label].to_numpy(dtype=float)
             w = pdf[weight].to_numpy(dtype=float) if weight else np.ones(len(pdf))
-            order = rnd.permutation(len(pdf))
-            for start in range(0, len(order), batch):
-                idx = order[start : start + batch]
-                grads = _mlp_grads(params, x[idx], y[idx], w[idx])
-                t += 1
-                for i, g in enumerate(grads):
-                    m[i] = 0.9 * m[i] + 0.1 * g
-                    v[i] = 0.999 * v[i] + 0.001 * g * g
-                    mh = m[i] / (1 - 0.9**t)
-                    vh = v[i] / (1 - 0.999**t)
-                    params[i] = params[i] - lr * mh / (np.sqrt(vh) + 1e-8)
+            t += 1
+            for i, g in enumerate(_mlp_grads(params, x, y, w)):
+                m[i] = 0.9 * m[i] + 0.1 * g
+                v[i] = 0.999 * v[i] + 0.001 * g * g
+                mh = m[i] / (1 - 0.9**t)
+                vh = v[i] / (1 - 0.999**t)
+                params[i] = params[i] - lr * mh / (np.sqrt(vh) + 1e-8)
             rows += len(pdf)
         if rows:
             flat = np.concatenate([p.ravel() for p in params])
@@ -296,11 +308,11 @@ def fit_mlp(df: DataFrame, features: list[str], label: str, weight: str | None,
     valid = data.where(F.col("_h") < F.lit(cut)).drop("_h")
     best, best_loss, since = flat, None, 0
     zeros = [0.0] * len(flat)
-    for epoch in range(int(p["epochs"])):
+    for _ in range(int(p["epochs"])):
         state = (zeros, zeros, 0)
         parts = train.mapInPandas(
             _train_epoch(list(features), label, weight, flat.tolist(), shapes, state, float(p["learning_rate"]),
-                         int(p["batch_size"]), epoch, SEED),
+                         int(p["batch_size"])),
             "w array<double>, rows bigint",
         )
         # Row-weighted average of the tasks' copies, summed on the executors.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from sqlcheck import assert_same_rows
@@ -152,6 +153,32 @@ def test_boosting_takes_the_best_single_split():
     assert np.isclose(((got - y) ** 2).sum(), min(((f - y) ** 2).sum() for f in fits))
 
 
+def test_deep_tree_equals_a_plain_recursive_one():
+    rnd = np.random.default_rng(5)
+    x = rnd.integers(0, 20, size=(500, 4)).astype(float)
+    y = rnd.normal(size=500) + x[:, 0] * x[:, 1] / 10
+    plain = np.zeros(len(y))
+
+    def grow(rows, depth):
+        plain[rows] = y[rows].mean()
+        sides = [(rows[x[rows, i] <= c], rows[x[rows, i] > c]) for i in range(4) for c in range(20)]
+        sides = [s for s in sides if min(map(len, s)) >= 12]
+        if depth and sides:
+            for side in max(sides, key=lambda s: sum(y[r].sum() ** 2 / len(r) for r in s)):
+                grow(side, depth - 1)
+
+    grow(np.arange(len(y)), 12)
+    (_, got), = boosted_predictions(x, y, x, [1], max_depth=12, min_leaf=12, learning_rate=1.0)
+    assert len(np.unique(plain)) > 20 and np.allclose(got, plain)
+
+
+def test_network_batches_span_frames():
+    frames = [pd.DataFrame({"a": range(i, i + n)}) for i, n in [(0, 3), (3, 0), (3, 9), (12, 2)]]
+    got = [b["a"].tolist() for b in md.batches_of(frames, 5)]
+    assert got == [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9], [10, 11, 12, 13]]
+    assert list(md.batches_of([], 5)) == []
+
+
 def test_boosting_settings_that_share_a_fit_score_as_if_alone(spark):
     rows = spark.range(300).selectExpr("id % 17 AS x", "cast(id % 17 * 2 + id % 5 as double) AS total_fare_amount",
                                        "cast(id % 3 + 1 as int) AS fold")

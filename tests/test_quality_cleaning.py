@@ -83,8 +83,11 @@ def test_exact_sample_size_and_stability(spark, sf001):
     shuffled = clean_train_trips(tables(spark, sf001)).repartition(7)
     from farelens.operators.sampling import sample_exact
 
-    again = sorted(r["trip_id"] for r in sample_exact(shuffled, 500, 42).collect())
-    assert again == ids
+    sample = sample_exact(shuffled, 500, 42)
+    assert sorted(r["trip_id"] for r in sample.collect()) == ids
+    assert sample.rdd.getNumPartitions() > 1
+    repeated = spark.range(1000).selectExpr("if(id < 900, null, id % 3) AS trip_id", "id AS other")
+    assert [sample_exact(repeated, n, 42).distinct().count() for n in (1, 450, 999)] == [1, 450, 999]
     big = sampling.sample_trips_exact(spark, sf001, n=10**9)
     assert big.count() == clean_train_trips(tables(spark, sf001)).count()
 
