@@ -2,7 +2,9 @@
 
 An Aho-Corasick automaton finds all terms of the vocabulary in one pass over the URL. A term
 counts only between boundaries (no ASCII letter or digit beside it). One strict term blocks a
-page; soft terms block it when enough different ones occur.
+page; soft terms block it when enough different ones occur. Host names say more than paths: there,
+words of advertising and spam count as soft terms too, and so do the words that usually go with a
+soft term (``free``, ``win``) if they share a label with one.
 """
 
 from __future__ import annotations
@@ -16,10 +18,35 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-STRICT_TERMS = ("porn", "pornhub", "xxx", "hentai", "camgirls", "escorts", "warez", "keygen", "phishing", "beheading")
+STRICT_TERMS = (
+    "porn", "porno", "pornhub", "xxx", "hentai", "camgirls", "escorts", "milf", "blowjob", "gangbang", "camsex", "sexcam",
+    "warez", "keygen", "phishing", "beheading", "adserver", "popunder", "clickbank", "spambot", "malware",
+)
 SOFT_TERMS = (
-    "adult", "sex", "sexy", "nude", "naked", "dating", "casino", "poker", "betting", "gambling", "jackpot",
-    "torrent", "crack", "serial", "viagra", "pills", "loan", "payday", "bitcoin", "giveaway", "clickbait",
+    # Adult
+    "adult", "adults", "sex", "sexy", "sexo", "nude", "nudes", "naked", "erotic", "erotik", "erotica", "fetish", "escort", "webcam",
+    "camgirl", "stripper", "dating", "hookup", "hookups", "singles", "swingers",
+    # Gambling
+    "casino", "casinos", "kasino", "poker", "bet", "bets", "betting", "gambling", "gamble", "jackpot", "slot", "slots", "roulette",
+    "blackjack", "baccarat", "bingo", "lottery", "lotto", "sportsbook", "bookmaker", "apuestas", "wetten",
+    # Pharmacy
+    "viagra", "cialis", "levitra", "xanax", "valium", "tramadol", "ambien", "phentermine", "steroids", "pills", "pill", "meds",
+    "pharmacy", "pharma", "drugstore", "apotheke", "farmacia", "pharmacie",
+    # Money and goods
+    "loan", "loans", "payday", "bitcoin", "crypto", "forex", "giveaway", "replica", "replicas", "clickbait",
+    # Copied software
+    "torrent", "torrents", "crack", "cracked", "cracks", "serial", "serials",
+)
+HOST_TERMS = (
+    "ad", "ads", "advert", "adverts", "advertising", "banner", "banners", "popup", "popups", "affiliate", "affiliates", "sponsored",
+    "spam", "spammer", "scam", "junkmail", "bulkmail", "backlink", "backlinks", "linkfarm",
+)
+COMPANIONS = (
+    "free", "gratis", "kostenlos", "cheap", "cheapest", "discount", "sale", "deal", "deals", "buy", "order", "shop", "store", "online",
+    "best", "top", "hot", "live", "real", "local", "easy", "fast", "quick", "instant", "now", "today", "vip", "royal", "lucky", "mega",
+    "super", "win", "wins", "winner", "winning", "bonus", "cash", "money", "prize", "spin", "spins", "play", "club", "hub", "tube",
+    "cam", "cams", "chat", "girls", "pics", "videos", "x", "xx", "24", "247", "365", "4u", "generic", "rx", "click", "clicks",
+    "track", "tracker", "tracking", "pixel", "network", "exchange", "traffic", "farm", "blast", "bot", "bots", "mail", "mailer",
 )
 SITE_RULES = (
     ("allow", "com/"),
@@ -62,16 +89,38 @@ def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Au
     return automaton
 
 
-def term_hits(url: str | None, strict: tuple[str, ...], soft: tuple[str, ...]) -> tuple[int, int]:
-    """Number of different strict and soft terms that stand between boundaries in a URL."""
+def term_hits(
+    url: str | None,
+    strict: tuple[str, ...],
+    soft: tuple[str, ...],
+    host_terms: frozenset[str] = frozenset(),
+    companions: frozenset[str] = frozenset(),
+) -> tuple[int, int]:
+    """Number of different strict and soft terms that stand between boundaries in a URL.
+
+    ``host_terms`` and ``companions`` count as soft terms in the host name, companions only beside a term.
+    """
     text = re.sub("[A-Z]", lambda m: m[0].lower(), url or "")
     found = set()
     for end, (term, is_strict) in _automaton(strict, soft).iter(text):
         around = text[max(0, end - len(term)) : end - len(term) + 1] + text[end + 1 : end + 2]
         if not re.search("[a-z0-9]", around):
             found.add((term, is_strict))
-    n_strict = sum(s for _, s in found)
-    return n_strict, len(found) - n_strict
+    weak = {term for term, is_strict in found if not is_strict}
+    host = re.match(r"(?s).*?://([^/?#]*)", text)
+    if host:
+        weak |= host_hits(host[1], host_terms.union(soft), companions)
+    return sum(s for _, s in found), len(weak)
+
+
+def host_hits(host: str, terms: frozenset[str], companions: frozenset[str]) -> set[str]:
+    """The terms among the words of a host name, and the companions that share a label with one."""
+    found = set()
+    for label in host.split("."):
+        words = set(re.split("[^a-z0-9]+", label))
+        if words & terms:
+            found |= words & (terms | companions)
+    return found
 
 
 def filter_urls(
@@ -80,19 +129,24 @@ def filter_urls(
     strict: Sequence[str] = STRICT_TERMS,
     soft: Sequence[str] = SOFT_TERMS,
     soft_needed: int = 2,
+    host_terms: Sequence[str] = HOST_TERMS,
+    companions: Sequence[str] = COMPANIONS,
 ) -> DataFrame:
     """Judge the ``url`` of every page.
 
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
     ``verdict`` (``allow`` or ``block``), ``n_strict`` and ``n_soft``. The longest fitting rule
-    decides; without one, one strict or ``soft_needed`` different soft terms block the page. A null
-    URL has an empty host and path, no terms, and is allowed. Terms are given in lower case.
+    decides; without one, one strict or ``soft_needed`` different soft terms block the page.
+    ``host_terms`` count as soft terms in the host only, ``companions`` only beside another term in a
+    label of the host. A null URL has an empty host and path, no terms, and is allowed. Terms are
+    given in lower case.
     """
     hard, weak = tuple(strict), tuple(soft)
+    named, beside = frozenset(host_terms), frozenset(companions)
 
     @F.pandas_udf("n_strict long, n_soft long")
     def hits(urls: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([term_hits(u, hard, weak) for u in urls], columns=["n_strict", "n_soft"])
+        return pd.DataFrame([term_hits(u, hard, weak, named, beside) for u in urls], columns=["n_strict", "n_soft"])
 
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"), hits("url").alias("hits"))

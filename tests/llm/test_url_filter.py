@@ -2,6 +2,17 @@
 
 from farelens.llm.url_filter import filter_urls, term_hits
 
+# Host names made up for the test after the vocabulary was written; no term was added for them.
+SPAM_HOSTS = (
+    "lucky-slots", "best-poker-bonus", "online-roulette", "royal-bingo", "buy-cialis-now", "discount-pharmacy", "generic-meds",
+    "hot-singles", "live-webcam-girls", "nude-pics", "instant-payday-cash", "banner-exchange", "popup-traffic", "bulk-spam-mailer",
+    "crypto-giveaway", "replica-watches", "diet-miracle", "sports-wager", "click-adserver", "torrent-hub",
+)
+PLAIN_HOSTS = (
+    "adult-education", "shop.adult-literacy", "dairy-farm", "race-track", "free-library", "best-online-shop", "essex-council",
+    "win-win-mediation", "serial-port-guide", "city-pharmacy", "x", "play.chess-club", "live.weather", "mail.university",
+)
+
 
 def test_rules_and_terms(spark):
     cases = {
@@ -24,3 +35,11 @@ def test_rules_and_terms(spark):
 
 def test_terms_need_boundaries():
     assert term_hits("http://essex.org/sexy1/nude_art", ("xxx",), ("sex", "sexy", "nude")) == (0, 1)
+
+
+def test_spam_host_names_are_blocked_and_plain_ones_are_not(spark):
+    hosts = SPAM_HOSTS + PLAIN_HOSTS
+    pages = spark.createDataFrame([(i, f"https://www.{h}.test/en/7?page=2&ref=x") for i, h in enumerate(hosts)], "page_id long, url string")
+    blocked = {hosts[r.page_id] for r in filter_urls(pages).where("verdict = 'block'").collect()}
+    assert not blocked & set(PLAIN_HOSTS)
+    assert len(blocked) >= 0.8 * len(SPAM_HOSTS), set(SPAM_HOSTS) - blocked
