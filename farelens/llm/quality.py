@@ -132,8 +132,9 @@ def grade_texts(text: Column, model: GradeModel, wanted: int = WANTED_GRADE) ->
 
 
 def quality_ratings(labels: DataFrame) -> DataFrame:
-    """Grades from the labels: 0 for low quality, 1 for good but toxic, 2 for good and clean texts."""
-    return labels.select("doc_id", F.when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0))).otherwise(0).cast("int").alias("grade"))
+    """Grades from the labels: 0 for low quality, 1 for good but toxic, 2 for good and clean texts, null without a quality."""
+    good = F.when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
+    return labels.select("doc_id", good.when(F.col("quality").isNotNull(), 0).cast("int").alias("grade"))
 
 
 def grade_corpus(spark: SparkSession, folder: str) -> DataFrame:

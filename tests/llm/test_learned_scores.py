@@ -28,6 +28,11 @@ def test_quality_on_held_out_texts(spark, tables):
     assert all(0 <= r.p <= 1 for r in odd.select(quality.grade_texts(F.col("text"), model)["tail_probability"].alias("p")).collect())
 
 
+def test_a_missing_quality_is_no_grade(spark):
+    labels = spark.createDataFrame([(1, 0, 0), (2, 1, 1), (3, 1, None), (4, None, 1), (5, None, None)], "doc_id long, quality long, toxic long")
+    assert {r.doc_id: r.grade for r in quality.quality_ratings(labels).collect()} == {1: 0, 2: 1, 3: 2, 4: None, 5: None}
+
+
 def test_toxicity_on_held_out_texts(spark, tables):
     docs, labels = tables
     held = toxicity.is_held_out(F.col("doc_id"))
