@@ -16,13 +16,18 @@ from pyspark.sql.window import Window
 # A leaf ends after a sentence, or after this many characters where none ends.
 LEAF_CHARS = 120
 LEAF = rf"(?s).{{0,{LEAF_CHARS - 2}}}?[.!?]\s|.{{1,{LEAF_CHARS}}}"
+# The opening of a text is cut finer, so that short texts have leaves to share too: its first three
+# characters, then words or pieces of eight characters.
+OPENING_CHARS = 120
+OPENING_LEAF = r"(?s)^.{1,3}|\S{0,8}\s|\S{1,8}"
 LEAF_DIGITS = 8
 
 
 def merkle_tree(text: Column) -> Column:
     """The tree of a text: ``root`` and ``sections`` (digest, paragraphs (digest, leaves)).
 
-    A section ends after a blank line, a paragraph after a line break, a leaf after a sentence.
+    A section ends after a blank line, a paragraph after a line break, a leaf after a sentence; in the
+    opening of the first paragraph, a leaf ends after a word.
     The leaves put together are the text itself, so no difference between two texts goes unseen.
     A null text has the tree of an empty one, which has no leaves.
     """
@@ -30,13 +35,18 @@ def merkle_tree(text: Column) -> Column:
     def join(children: Column) -> Column:
         return F.sha2(F.array_join(F.transform(children, lambda c: c["digest"]), ","), 256)
 
-    def paragraph(part: Column) -> Column:
-        leaves = F.transform(F.regexp_extract_all(part, F.lit(LEAF), F.lit(0)), lambda s: F.sha2(s, 256))
+    def paragraph(part: Column, is_first: Column) -> Column:
+        opening = F.when(is_first, F.substring(part, 1, OPENING_CHARS)).otherwise("")
+        rest = F.when(is_first, F.substring(part, F.lit(OPENING_CHARS + 1), F.length(part))).otherwise(part)
+        pieces = F.concat(
+            F.regexp_extract_all(opening, F.lit(OPENING_LEAF), F.lit(0)), F.regexp_extract_all(rest, F.lit(LEAF), F.lit(0))
+        )
+        leaves = F.transform(pieces, lambda s: F.sha2(s, 256))
         short = F.transform(leaves, lambda h: F.substring(h, 1, LEAF_DIGITS))
         return F.struct(F.sha2(F.array_join(leaves, ","), 256).alias("digest"), short.alias("leaves"))
 
-    def section(part: Column) -> Column:
-        paragraphs = F.transform(F.split(part, r"(?<=\n)", -1), paragraph)
+    def section(part: Column, i: Column) -> Column:
+        paragraphs = F.transform(F.split(part, r"(?<=\n)", -1), lambda p, j: paragraph(p, (i == 0) & (j == 0)))
         return F.transform(F.array(paragraphs), lambda p: F.struct(join(p).alias("digest"), p.alias("paragraphs")))[0]
 
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), r"(?<=\n\n)", -1), section)

@@ -36,3 +36,9 @@ def test_one_row_repeated_rows_and_none(spark):
     assert fingerprint_edits(spark.createDataFrame([], schema)).count() == 0
     assert fingerprint_edits(spark.createDataFrame([(1, "abcdefgh")], schema)).first().n_chars == 8
     assert fingerprint_edits(spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "c")], schema)).count() == 3
+
+
+def test_short_texts_are_like_their_edited_text(spark):
+    texts = ["This.", "word", "A short line of text.", "語" * 30, "One sentence that is long enough to be a single leaf of the tree.", "Zq xv.\nJk."]
+    rows = fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert all(r.near_edited > r.near_next for r in rows), [(r.doc_id, r.near_edited, r.near_next) for r in rows]
