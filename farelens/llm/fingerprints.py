@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -83,18 +84,31 @@ def edited_paragraphs(left: Column, right: Column) -> Column:
     return F.flatten(F.transform(left["sections"], places))
 
 
+def in_id_ranges(docs: DataFrame) -> DataFrame:
+    """Add ``bucket``: ranges of ``doc_id`` of about as many rows each, about as many ranges as rows in a range.
+
+    The limits are quantiles, so gaps between ids and far-out ids leave the ranges even. Rows without
+    ``doc_id`` have no bucket.
+    """
+    n = docs.select(F.count("doc_id")).first()[0]
+    ranges = math.ceil(4 * math.sqrt(max(n, 1)))
+    shares = [i / ranges for i in range(1, ranges)]
+    limits = docs.select(F.percentile_approx("doc_id", shares, 10 * ranges)).first()[0] or [0]
+    splits = [-math.inf, *sorted({float(x) for x in limits}), math.inf]
+    placed = docs.withColumn("place", F.coalesce("doc_id", F.lit(0)).cast("double"))
+    placed = Bucketizer(splits=splits, inputCol="place", outputCol="bucket").transform(placed).drop("place")
+    return placed.withColumn("bucket", F.when(F.col("doc_id").isNotNull(), F.col("bucket")))
+
+
 def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
     """Add ``next_<name>`` of the row with the next higher ``doc_id`` for every carried column.
 
-    The last row is followed by the first. Rows are cut into ranges of ids, about as many ranges as
-    rows in a range; each range also gets a copy of the row that follows it, so neighbours meet
-    without one task seeing all rows. Rows of one ``doc_id`` follow one another in the order of the
+    The last row is followed by the first. Rows are cut into ranges of ids; each range also gets a
+    copy of the row that follows it, so neighbours meet without one task seeing all rows. Rows of one ``doc_id`` follow one another in the order of the
     carried columns. Rows without ``doc_id`` are ordered among themselves, and their last has no next.
     """
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("doc_id")).first()
-    low, high, n = span[0] or 0, span[1] or 0, span[2]
-    width = (high - low) // math.ceil(4 * math.sqrt(max(n, 1))) + 1
-    docs = docs.withColumn("bucket", F.floor((F.col("doc_id") - low) / width))
+    low = docs.agg(F.min("doc_id")).first()[0] or 0
+    docs = in_id_ranges(docs)
     firsts = docs.where("doc_id is not null").groupBy("bucket").agg(F.min("doc_id").alias("first"))
     ahead = F.lead("first").over(Window.orderBy("bucket"))
     # At most about 4 * sqrt(n) rows: small enough for one task and for a broadcast.

@@ -4,7 +4,7 @@ import hashlib
 
 from plain import prose
 
-from farelens.llm.fingerprints import fingerprint_edits
+from farelens.llm.fingerprints import fingerprint_edits, in_id_ranges, with_next
 
 
 def test_edits_follow_the_next_document(spark):
@@ -42,3 +42,12 @@ def test_short_texts_are_like_their_edited_text(spark):
     texts = ["This.", "word", "A short line of text.", "語" * 30, "One sentence that is long enough to be a single leaf of the tree.", "Zq xv.\nJk."]
     rows = fingerprint_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert all(r.near_edited > r.near_next for r in rows), [(r.doc_id, r.near_edited, r.near_next) for r in rows]
+
+
+def test_id_ranges_are_even_for_uneven_ids(spark):
+    ids = [*range(1000), *range(1 << 40, (1 << 40) + 1000), (1 << 62) + 1]
+    docs = spark.createDataFrame([(i, str(i)) for i in [*ids, None]], "doc_id long, text string")
+    sizes = [r["count"] for r in in_id_ranges(docs).where("doc_id is not null").groupBy("bucket").count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) < 50
+    after = {r.doc_id: r.next_text for r in with_next(docs, ["text"]).collect()}
+    assert after == {i: str(j) for i, j in zip(ids, ids[1:] + ids[:1])} | {None: None}
