@@ -17,10 +17,20 @@ from farelens.operators.joins import lookup_join
 BROADCAST_ROWS = 500_000
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` isn't in ``ids``; rows without one stay."""
-    ids = ids.select("doc_id").distinct()
-    return lookup_join(docs, Scratch(docs.sparkSession, "dropped").save(ids, "ids"), "doc_id", "left_anti", BROADCAST_ROWS)
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash of id and text, since different texts may share an id; null without an id."""
+    return docs.withColumn("row_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts with their key as ``doc_id``."""
+    return _with_key(docs).select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key isn't in ``keys``; rows without an id stay."""
+    keys = Scratch(docs.sparkSession, "dropped").save(keys.select("row_key").distinct(), "keys")
+    return lookup_join(_with_key(docs), keys, "row_key", "left_anti", BROADCAST_ROWS).drop("row_key")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,13 +40,26 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    return _without(docs, minmax_dedup.near_duplicates(docs).where("not kept"))
+    """Keep the first document of every group of near duplicates, and one row of those that repeat id and text."""
+    scratch = Scratch(spark, "groups")
+    found = minmax_dedup.near_duplicates(_by_key(docs)).where("doc_id is not null")
+    groups = found.groupBy(F.col("doc_id").alias("row_key")).agg(F.min("component_id").alias("group"), F.count("*").alias("n"))
+    groups = scratch.save(groups, "groups")
+    ids = _with_key(docs).where("row_key is not null").groupBy("row_key").agg(F.min("doc_id").alias("doc_id"))
+    firsts = groups.join(ids, "row_key").groupBy("group").agg(F.min(F.struct("doc_id", "row_key"))["row_key"].alias("row_key"))
+    firsts = scratch.save(firsts, "firsts")
+    once = _without(docs, groups.join(firsts, "row_key", "left_anti"))
+    repeated = scratch.save(groups.where("n > 1").join(firsts, "row_key", "left_semi").select("row_key"), "repeated")
+    if repeated.isEmpty():
+        return once
+    again = lookup_join(_with_key(docs), repeated, "row_key", "left_semi", BROADCAST_ROWS)
+    return _without(once, repeated).unionByName(again.dropDuplicates(["row_key"]).drop("row_key"))
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    return _without(docs, decontamination.find_test_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    found = decontamination.find_test_items(_by_key(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _without(docs, found.withColumnRenamed("doc_id", "row_key"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
