@@ -6,7 +6,7 @@ Everything runs inside SQL expressions. Spans are code-point offsets, end exclus
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,33 +31,92 @@ class CharacterClass:
 
 HEX_CLASS = CharacterClass("0123456789ABCDEF", 24, 3.0)
 BASE64_CLASS = CharacterClass("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 24, 4.0)
-# Harmless strings: identifiers with fixed dashes, slugs and paths of words, and marked examples.
+# Harmless strings: identifiers with fixed dashes, slugs and paths of words, and marked examples. Repeated
+# groups are possessive, since the others are matched by recursion, which a long string would exhaust.
 ALLOWED = (
     "[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
-    "[0-9]+([-/_][0-9]+)*",
-    "[-/_=]*([A-Za-z]+|[0-9]{1,4})([-/_=]+([A-Za-z]+|[0-9]{1,4}))*[-/_=]*",
+    "[0-9]++([-/_][0-9]++)*+",
+    "[-/_=]*+([A-Za-z]++|[0-9]{1,4}+)([-/_=]++([A-Za-z]++|[0-9]{1,4}+))*+[-/_=]*+",
     ".*(?i:example|placeholder|changeme).*",
 )
 
 
+SPAN = "struct<start:int,place:int,end:int,kind:string,found:string,first_byte:int,end_byte:int>"
+# Stands for characters of known spans while the rest of a text is searched; as long in bytes as they are.
+COVERED = "\x1a"
+BLOCK = 512
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, begin: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """The states of a fold after every item.
+
+    An array that grows item by item is copied each time, so states are gathered in blocks.
+    """
+
+    def add(state: Column, item: Column) -> Column:
+        return bind(step(state["last"], item), lambda new: F.struct(new.alias("last"), F.concat(state["all"], F.array(new)).alias("all")))
+
+    def add_block(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state["last"].alias("last"), F.array().cast(f"array<{kind}>").alias("all")), add)
+        return bind(inner, lambda new: F.struct(new["last"].alias("last"), F.concat(state["all"], F.array(new["all"])).alias("all")))
+
+    blocks = F.transform(F.sequence(F.lit(1), F.size(items), F.lit(BLOCK)), lambda first: F.slice(items, first, F.lit(BLOCK)))
+    start = F.struct(begin.cast(kind).alias("last"), F.array().cast(f"array<array<{kind}>>").alias("all"))
+    return F.when(F.size(items) > 0, F.flatten(F.aggregate(blocks, start, add_block)["all"])).otherwise(F.array().cast(f"array<{kind}>"))
+
+
 def find_spans(text: Column, pattern: str, kind: str) -> Column:
-    """All leftmost matches as an array of (start, place, end, kind, found)."""
+    """All leftmost matches as an array of (start, place, end, kind, found, first_byte, end_byte)."""
+
+    def locate(parts: Column) -> Column:
+        def follow(last: Column, i: Column) -> Column:
+            gap, match = F.get(parts["between"], i), F.get(parts["found"], i)
+            start, first_byte = last["end"] + F.length(gap), last["end_byte"] + F.octet_length(gap)
+            return F.struct(
+                start.alias("start"), F.lit(KINDS.index(kind)).alias("place"), (start + F.length(match)).alias("end"),
+                F.lit(kind).alias("kind"), match.alias("found"), first_byte.alias("first_byte"),
+                (first_byte + F.octet_length(match)).alias("end_byte"),
+            )
+
+        zero = F.lit(0)
+        begin = F.struct(zero, zero, zero, F.lit(""), F.lit(""), zero, zero)
+        return running(F.transform(parts["found"], lambda _, i: i), begin, SPAN, follow)
+
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,place:int,end:int,kind:string,found:string>>")
-
-    def add(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(between, i))
-        match = F.get(found, i)
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("place"), (start + F.length(match)).alias("end"),
-            F.lit(kind).alias("kind"), match.alias("found"),
+    return bind(F.struct(found.alias("found"), F.split(text, pattern, -1).alias("between")), locate)
+
+
+def _replace_spans(text: Column, spans: Column, cover: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``cover(span, reached)`` in place of every span, where the text is replaced up to ``reached`` already."""
+    kind = "struct<before:int,before_byte:int,reached:int,reached_byte:int>"
+
+    def reach(last: Column, span: Column) -> Column:
+        return F.struct(
+            last["reached"].alias("before"), last["reached_byte"].alias("before_byte"),
+            F.greatest(last["reached"], span["end"]).alias("reached"),
+            F.greatest(last["reached_byte"], span["end_byte"]).alias("reached_byte"),
         )
-        return F.struct(span["end"].alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(found) - 1), start, add)["spans"]
-    return F.when(F.size(found) > 0, spans).otherwise(empty)
+    def put_together(parts: Column) -> Column:
+        # Bytes are cut in constant time; characters would be counted from the start of the text.
+        def cut(start: Column, end: Column) -> Column:
+            return F.substring(parts["bytes"], start + 1, F.greatest(end - start, F.lit(0))).cast("string")
+
+        pieces = F.zip_with(
+            spans, parts["states"], lambda s, at: F.concat(cut(at["before_byte"], s["first_byte"]), cover(s, at["before"]))
+        )
+        last = F.element_at(parts["states"], -1)["reached_byte"]
+        return F.concat(F.array_join(pieces, ""), cut(last, F.octet_length(text)))
+
+    zero = F.lit(0)
+    states = running(spans, F.struct(zero, zero, zero, zero), kind, reach)
+    done = bind(F.struct(text.cast("binary").alias("bytes"), states.alias("states")), put_together)
+    return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
 def window_entropy(run: Column, kind: CharacterClass) -> Column:
@@ -66,12 +125,11 @@ def window_entropy(run: Column, kind: CharacterClass) -> Column:
     Counts of the window's characters are kept while it slides: one enters, one leaves. With
     ``s`` the sum of c * log2(c) over the counts, the entropy of w characters is log2(w) - s / w.
     """
-    codes = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(kind.alphabet), c))
 
     def weigh(c: Column) -> Column:
         return F.when(c > 1, c * F.log2(c)).otherwise(F.when(c.isNotNull(), 0.0))
 
-    def slide(state: Column, i: Column) -> Column:
+    def slide(codes: Column, state: Column, i: Column) -> Column:
         new, old = F.get(codes, i), F.coalesce(F.get(codes, i - kind.window), F.lit(0))
         counts = state["counts"]
         more = F.get(counts, new - 1)
@@ -91,14 +149,19 @@ def window_entropy(run: Column, kind: CharacterClass) -> Column:
     begin = F.struct(
         F.array_repeat(F.lit(0), len(kind.alphabet)).alias("counts"), F.lit(0.0).alias("s"), F.lit(1e300).alias("least")
     )
-    least = F.aggregate(F.sequence(F.lit(0), F.length(run) - 1), begin, slide)["least"]
+    letters = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(kind.alphabet), c))
+    places = F.sequence(F.lit(0), F.length(run) - 1)
+    least = bind(letters, lambda codes: F.aggregate(places, begin, lambda state, i: slide(codes, state, i))["least"])
     return F.lit(math.log2(kind.window)) - least / kind.window
 
 
 def entropy_spans(text: Column, allowed: Sequence[str]) -> Column:
-    """Strings of one character class with a window of high entropy, unless an allowed pattern fits them whole."""
-    longest = BASE64_CLASS.window
-    runs = find_spans(text, f"[A-Za-z0-9+/_=-]{{{longest},}}", "entropy")
+    """Strings of one character class with a window of high entropy, unless an allowed pattern fits them whole.
+
+    Strings that touch covered characters are left out.
+    """
+    letters = "A-Za-z0-9+/_=-"
+    runs = find_spans(text, f"(?<![{COVERED}{letters}])[{letters}]{{{BASE64_CLASS.window},}}+(?!{COVERED})", "entropy")
 
     def suspect(span: Column) -> Column:
         run = span["found"]
@@ -113,43 +176,33 @@ def entropy_spans(text: Column, allowed: Sequence[str]) -> Column:
 
 
 def secret_spans(text: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """All secrets in a text: an array of (start, place, end, kind, found), by start and kind.
+    """All secrets in a text: an array of (start, place, end, kind, found, first_byte, end_byte), by start and kind.
 
     Kinds are ``assign`` (a secret's name with a value of 8 or more characters), ``access`` (access
     keys of 16 or more), ``hex`` (32 or more hexadecimal digits) and ``entropy``. Entropy adds strings
-    that touch no span of the other kinds. A null or empty text has none.
+    that touch no span of the other kinds. A null or empty text has none. The time needed grows with the
+    text's length, whatever it holds.
     """
     text = F.coalesce(text, F.lit(""))
     assign = F.filter(
         find_spans(text, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s["found"], ASSIGN, 2)) >= 8
     )
-    known = F.concat(assign, find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex"))
+    known = F.array_sort(F.concat(assign, find_spans(text, ACCESS, "access"), find_spans(text, HEX, "hex")))
+
+    def cover(span: Column, reached: Column) -> Column:
+        return F.repeat(F.lit(COVERED), F.greatest(span["end"] - F.greatest(span["start"], reached), F.lit(0)))
 
     def add_entropy(spans: Column) -> Column:
-        more = F.filter(
-            entropy_spans(text, allowed),
-            lambda e: ~F.exists(spans, lambda s: (s["start"] < e["end"]) & (e["start"] < s["end"])),
-        )
-        return F.array_sort(F.concat(spans, more))
+        rest = _replace_spans(F.replace(text, F.lit(COVERED), F.lit(" ")), spans, cover)
+        more = bind(rest, lambda covered: entropy_spans(covered, allowed))
+        return F.when(F.size(more) > 0, F.array_sort(F.concat(spans, more))).otherwise(spans)
 
-    # The one-element array makes the known spans a value that is computed once per text.
-    return F.transform(F.array(known), add_entropy)[0]
+    return bind(known, add_entropy)
 
 
 def mask_spans(text: Column, spans: Column, mask: str = MASK) -> Column:
     """The text with every span replaced by ``mask``; spans that overlap are masked once."""
-
-    def cut(state: Column, span: Column) -> Column:
-        ahead = span["start"] >= state["at"]
-        piece = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(ahead, piece).otherwise(state["out"]).alias("out"))
-
-    def mask_all(found: Column) -> Column:
-        done = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut)
-        last = F.transform(F.array(done), lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))[0]
-        return F.when(F.size(found) > 0, last).otherwise(text)
-
-    return F.transform(F.array(spans), mask_all)[0]
+    return bind(spans, lambda found: _replace_spans(text, found, lambda s, reached: F.when(s["start"] >= reached, mask).otherwise("")))
 
 
 def join_spans(spans: Column) -> Column:
