@@ -246,5 +246,26 @@ def fit_scaler(df: DataFrame, columns) -> ScalerModel:
     return ScalerModel(stats)
 
 
+def scalers_as_of(df: DataFrame, columns, period: str) -> dict[str, ScalerModel]:
+    """For every period but the first, the scaler of all rows before it.
+
+    One aggregate gives count, mean and variance of each period; those of the periods before another one
+    follow from them without reading the rows again. The periods must be few: their statistics are collected.
+    """
+    stats = F.array(*[F.struct(F.count(x), F.avg(x), F.var_pop(x)) for x in (F.col(c).cast("double") for c in columns)])
+    rows = df.groupBy(period).agg(stats.alias("stats")).orderBy(period).collect()
+    out = {}
+    for i, row in enumerate(rows[1:], 1):
+        pooled = []
+        for k, column in enumerate(columns):
+            parts = [tuple(r["stats"][k]) for r in rows[:i] if r["stats"][k][0]]
+            n = sum(count for count, _, _ in parts)
+            mean = sum(count * m for count, m, _ in parts) / n if n else None
+            variance = sum(count * (v + (m - mean) ** 2) for count, m, v in parts) / n if n else 0.0
+            pooled.append((column, n, mean, variance**0.5 or 1.0))
+        out[row[period]] = ScalerModel(pooled)
+    return out
+
+
 def scaler_path(folder: str) -> str:
     return os.path.join(folder, "scaler")

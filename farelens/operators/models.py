@@ -40,6 +40,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelens.functions.stats import regression_metric_aggs
 from farelens.operators.features import LABEL, ScalerModel, fit_scaler
 
 MLLIB_FAMILIES = ("linear", "ridge", "decision_tree", "random_forest", "gradient_boosting")
@@ -387,6 +388,11 @@ class FareModel:
         out = self._raw_prediction(scaled)
         return out.withColumn(output, F.when(all_present(self.features), F.col("_raw"))).drop("_raw")
 
+    def predict_beside(self, df: DataFrame, output: str) -> DataFrame:
+        """Add the prediction and leave every column of ``df`` as it was, so that other models can follow."""
+        row = F.struct(*[F.col(c) for c in df.columns]).alias("_row")
+        return self.transform(df.select(row, *self.features), output).select("_row.*", output)
+
     def importances(self) -> list[tuple[str, float]]:
         """Impurity importance for tree families, absolute coefficient for linear ones."""
         fam = self.spec.family
@@ -440,6 +446,19 @@ class FareModel:
         return cls(ModelSpec(fam, meta["params"]), meta["features"], scaler, fitted)
 
 
+def compare_models(models: dict[str, FareModel], rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """Errors of several models in one pass: model, n, rmse, mae and mape (percent, labels of 1 or more).
+
+    All models score the same rows: those with a label and every feature that any of the models uses.
+    """
+    features = list(dict.fromkeys(f for m in models.values() for f in m.features))
+    scored = rows.where(all_present(features) & F.col(label).isNotNull()).select(label, *features)
+    for name, model in models.items():
+        scored = model.predict_beside(scored, f"by {name}")
+    each = F.array(*[F.struct(F.lit(name).alias("model"), F.col(f"by {name}").alias("prediction")) for name in models])
+    return scored.select(label, F.inline(each)).groupBy("model").agg(*regression_metric_aggs(label, "prediction", None))
+
+
 def fit_model(
     spec: ModelSpec,
     train: DataFrame,
