@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelens.sources.tables import DROPOFF, PICKUP
@@ -135,6 +135,25 @@ def clean_inference(df: DataFrame) -> DataFrame:
     return fill_defaults(dedupe_copies(kept), {"RatecodeID": FILL_DEFAULTS["RatecodeID"]})
 
 
+def clean_and_count_fills(df: DataFrame, training: bool, floor: dt.datetime = DATE_FLOOR) -> tuple[DataFrame, Observation]:
+    """The cleaned trips of either mode, and counts of the defaults that were filled in.
+
+    The counts come with whatever action writes or reads the cleaned table, without a scan of their own:
+    ``rows_in``, the trips that reach the fill, and for each column of ``FILL_DEFAULTS`` the nulls among them.
+    Training mode fills after the rules on critical values and the date floor, before all others.
+    """
+    if training:
+        first = [dropped for name, dropped in rule_conditions(floor) if name in ("critical_null", "before_floor")]
+        df = df.where(~first[0] & ~first[1])
+    trips = dedupe_copies(df.select(*dict.fromkeys((*CLEAN_COLUMNS, *FILL_DEFAULTS))))
+    fills = Observation()
+    counted = trips.observe(
+        fills, F.count(F.lit(1)).alias("rows_in"), *[F.count_if(F.col(c).isNull()).alias(c) for c in FILL_DEFAULTS]
+    )
+    filled = fill_defaults(counted)
+    return (filled.where(training_keep(floor)) if training else filled).select(*CLEAN_COLUMNS), fills
+
+
 def cleaning_funnel(raw: DataFrame, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
     """Rows removed by each training rule in order, with rows in and out.
 

@@ -18,10 +18,14 @@ from farelens.sources.tables import PICKUP
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store a table as Parquet and return it read back from storage."""
+    """Store a table as Parquet and return it read back from storage.
+
+    The rows of a partition are brought together first, in tasks of even size, so that the number of files
+    follows from the bytes and not from the number of tasks.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
@@ -53,6 +57,36 @@ def clean_inference_trips(spark: SparkSession, folder: str) -> DataFrame:
 CLEAN_INFERENCE_TRIPS_SQL = ALL_SPLITS_SQL + "\nSELECT * FROM test_trips"
 
 
+def default_fill_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and store every split's trips, and count the missing values that defaults replaced.
+
+    One row per split of the manifest and column with a default. The counts are taken while the cleaned
+    tables are written. Test trips are cleaned in inference mode, the others in training mode.
+    """
+    t = tables(spark, folder)
+    out = run_folder(spark, "clean_splits")
+    rows = []
+    for split in sorted(t.split_months()):
+        cleaned, fills = cl.clean_and_count_fills(t.split_trips(split), training=split != "test")
+        write_table(cleaned, os.path.join(out, split), ["source_month"])
+        counts = fills.get
+        n = counts["rows_in"]
+        rows += [(split, c, n, counts[c], 100.0 * counts[c] / n if n else None) for c in cl.FILL_DEFAULTS]
+    return spark.createDataFrame(rows, "split string, column string, rows_in bigint, filled bigint, filled_pct double")
+
+
+DEFAULT_FILL_COUNTS_SQL = "WITH " + SPLIT_MONTHS_SQL + """,
+d AS (SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY trip_id) = 1),
+r AS (SELECT split, d.* FROM d JOIN split_months ON source_month = ym
+      WHERE split = 'test' OR (tpep_pickup_datetime >= TIMESTAMP '2023-12-01 00:00:00' AND tpep_dropoff_datetime IS NOT NULL
+        AND trip_distance IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+        AND total_amount IS NOT NULL AND tip_amount IS NOT NULL)),
+c AS (SELECT split, 'RatecodeID' AS "column", count(*) AS n, count(*) - count(RatecodeID) AS filled FROM r GROUP BY 1
+      UNION ALL SELECT split, 'store_and_fwd_flag', count(*), count(*) - count(store_and_fwd_flag) FROM r GROUP BY 1
+      UNION ALL SELECT split, 'Airport_fee', count(*), count(*) - count(Airport_fee) FROM r GROUP BY 1)
+SELECT split, "column", n AS rows_in, filled, 100.0 * filled / n AS filled_pct FROM c"""
+
+
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed by each training rule, in order, over raw train-month rows."""
     return cl.cleaning_funnel(tables(spark, folder).split_trips("train"))

@@ -64,7 +64,7 @@ def ingest_months(spark: SparkSession, manifest: DataFrame, trips: DataFrame, st
             .withColumn("month", F.substring("source_month", 6, 2).cast("int"))
         )
         (
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows.hint("rebalance", "split", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("split", "year", "month").parquet(os.path.join(store, "trips"))
         )
         now = dt.datetime.now()
