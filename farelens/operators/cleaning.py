@@ -119,6 +119,23 @@ def first_failed_rule(floor: dt.datetime = DATE_FLOOR) -> Column:
     return expr
 
 
+def broken_rules(floor: dt.datetime = DATE_FLOOR) -> Column:
+    """Names of all training rules that a row breaks, each judged on its own, in alphabetical order.
+
+    A null breaks ``missing_value`` and no rule that compares it.
+    """
+    total, fare = F.col("total_amount"), F.col("fare_amount")
+    rules = {
+        "before_floor": F.col(PICKUP) < _floor_literal(floor),
+        "fare_range": ~((fare >= 3) & (fare < 500)),
+        "missing_value": ~not_null((*CRITICAL_COLUMNS, *REMAINING_COLUMNS)),
+        "negative_distance": F.col("trip_distance") < 0,
+        "time_order": F.col(DROPOFF) < F.col(PICKUP),
+        "total_range": ~((total > 0) & (total < 500)),
+    }
+    return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules.items()]))
+
+
 def clean_training(df: DataFrame, floor: dt.datetime = DATE_FLOOR) -> DataFrame:
     """Training-mode cleaning: rules, then one row per trip, defaults filled, columns projected.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelens.operators import cleaning as cl
 from farelens.operators.quality import validation_report
@@ -87,6 +88,29 @@ c AS (SELECT split, 'RatecodeID' AS "column", count(*) AS n, count(*) - count(Ra
 SELECT split, "column", n AS rows_in, filled, 100.0 * filled / n AS filled_pct FROM c"""
 
 
+def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the train trips that cleaning rejects, as delivered, with every rule that each of them breaks."""
+    rejected = tables(spark, folder).split_trips("train").where(F.size(cl.broken_rules()) > 0)
+    one = cl.dedupe_copies(rejected).withColumn("broken_rules", cl.broken_rules())
+    stored = write_table(one, os.path.join(run_folder(spark, "quarantine"), "trips"), ["source_month"])
+    return stored.select("trip_id", "VendorID", "source_month", "broken_rules")
+
+
+QUARANTINE_REJECTED_TRIPS_SQL = "WITH " + SPLIT_MONTHS_SQL + """,
+d AS (SELECT * FROM trips WHERE source_month IN (SELECT ym FROM split_months WHERE split = 'train')
+      QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY trip_id) = 1),
+r AS (SELECT trip_id, VendorID, source_month, list_filter([
+    CASE WHEN tpep_pickup_datetime < TIMESTAMP '2023-12-01 00:00:00' THEN 'before_floor' END,
+    CASE WHEN fare_amount < 3 OR fare_amount >= 500 THEN 'fare_range' END,
+    CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL OR trip_distance IS NULL OR PULocationID IS NULL
+           OR DOLocationID IS NULL OR payment_type IS NULL OR fare_amount IS NULL OR total_amount IS NULL OR tip_amount IS NULL
+         THEN 'missing_value' END,
+    CASE WHEN trip_distance < 0 THEN 'negative_distance' END,
+    CASE WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'time_order' END,
+    CASE WHEN total_amount <= 0 OR total_amount >= 500 THEN 'total_range' END], lambda x: x IS NOT NULL) AS broken_rules FROM d)
+SELECT * FROM r WHERE len(broken_rules) > 0"""
+
+
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed by each training rule, in order, over raw train-month rows."""
     return cl.cleaning_funnel(tables(spark, folder).split_trips("train"))

@@ -1,4 +1,4 @@
-"""Counting filled defaults leaves the cleaned tables as they are."""
+"""Filled defaults are counted, rejected trips are kept aside, and the cleaned tables stay as they are."""
 
 from __future__ import annotations
 
@@ -29,6 +29,17 @@ def test_counted_cleaning_equals_plain_cleaning(spark, odd, training):
     assert [none.get[c] for c in cl.FILL_DEFAULTS] == [0, 0, 0]
 
 
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_rejected_trips_match_sql_and_complete_the_cleaned_ones(spark, data, request):
+    folder = request.getfixturevalue(data)
+    rejected = plan.quarantine_rejected_trips(spark, folder)
+    assert_same_rows(rejected, folder, plan.QUARANTINE_REJECTED_TRIPS_SQL)
+    trips = tables(spark, folder).split_trips("train")
+    kept = cl.clean_training(trips)
+    assert kept.join(rejected, "trip_id", "left_semi").isEmpty()
+    assert kept.count() + rejected.count() == trips.select("trip_id").distinct().count()
+
+
 def test_partitions_are_written_in_few_files(spark, sf0001, tmp_path):
     trips = tables(spark, sf0001).trips().repartition(16)
     stored = plan.write_table(trips, str(tmp_path / "trips"), ["source_month"])
