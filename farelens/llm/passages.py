@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from farelens.llm.scratch import Scratch
 from farelens.llm.wordhash import Words, hash_words, in_chunks
-from farelens.operators.joins import lookup_join
+from farelens.operators.joins import fits_broadcast
 
 WINDOW = 50
 ANCHOR = 10
-# Rows of these tables carry lists as long as a document has repeated parts.
-BROADCAST_ROWS = 10_000
+# Ids of documents with repeated parts, of which up to this many are broadcast.
+BROADCAST_IDS = 2_000_000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -104,12 +104,23 @@ def _batched(run, rows: int = 200_000):
     return joined
 
 
-def repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_ROWS) -> DataFrame:
+def _split_by_lists(docs: DataFrame, lists: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The documents in ``lists``, joined with its lists, and all others.
+
+    Ids of up to ``limit`` documents are broadcast, so that only texts that have a list are shuffled. The merge
+    hint keeps the plan, and so its use of disk, alike at every size.
+    """
+    ids = lists.select("doc_id")
+    ids = F.broadcast(ids) if fits_broadcast(ids, limit) else ids
+    return docs.join(ids, "doc_id", "left_semi").join(lists.hint("merge"), "doc_id"), docs.join(ids, "doc_id", "left_anti")
+
+
+def repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_IDS) -> DataFrame:
     """Word ranges of every document that a smaller document holds too.
 
     Returns ``doc_id`` and ``ranges``, an array of (start, end) in words, end exclusive and possibly
     overlapping, for documents that have any. Rows without ``doc_id`` take no part. Rows of one
-    ``doc_id`` don't repeat one another. Tables of up to ``limit`` rows are broadcast.
+    ``doc_id`` don't repeat one another. Ids of up to ``limit`` documents are broadcast.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
@@ -126,7 +137,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int = BROADC
 
     part = marks.where("doc_id = first and shared").groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
     part = scratch.save(part, "parts")
-    single = lookup_join(docs, part, "doc_id", "inner", limit)
+    single, _ = _split_by_lists(docs, part, limit)
     single = scratch.save(single.mapInPandas(_batched(_window_hashes(window)), "doc_id long, start int, content long"), "windows")
     again = single.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     again = scratch.save(again.select("content", "first"), "repeated")
@@ -153,7 +164,7 @@ def _keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"]).assign(doc_id=frame["doc_id"].to_numpy()[a:b])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_ROWS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_IDS) -> DataFrame:
     """Drop every word covered by a repeated window, judged on the texts as given.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the words
@@ -161,7 +172,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int =
     without ``doc_id`` lose none.
     """
     ranges = repeated_passages(docs, window, limit)
-    marked = lookup_join(docs.select("doc_id", "text"), ranges, "doc_id", "left", limit)
+    some, rest = _split_by_lists(docs.select("doc_id", "text"), ranges, limit)
+    marked = some.unionByName(rest.withColumn("ranges", F.lit(None)))
     return marked.mapInPandas(_keep, "n_words long, n_removed long, kept string, doc_id long")
 
 
