@@ -19,6 +19,12 @@ from farelens.session import work_root
 LOCAL_GROUPS = 10_000
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The table, written to the shared checkpoint folder, for jobs that read it several times."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fare_label(total: str = "total_amount", tip: str = "tip_amount") -> Column:
     """The fare without tip: the modelling label."""
     return F.col(total) - F.col(tip)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelens.functions import calendar as cal
-from farelens.functions.stats import exact_quantiles, fare_label, histogram, median
+from farelens.functions.stats import computed_once, exact_quantiles, fare_label, histogram, median
 from farelens.sources.tables import DROPOFF, PICKUP
 
 # Payment type codes and their names.
@@ -195,15 +195,16 @@ def fare_by_zone_attribute(clean: DataFrame, zones: DataFrame, attribute: str, o
 
 def fare_histogram(clean: DataFrame, bins: int = 50, display_percentile: float = 0.995) -> DataFrame:
     """Fare density in equal bins, with the display limit percentile on every row."""
-    fares = _fare(clean)
+    fares = computed_once(_fare(clean).select("fare"))
     p = exact_quantiles(fares, "fare", display_percentile)
     return histogram(fares, "fare", bins).withColumn("p995", F.lit(p).cast("double"))
 
 
 def distance_histogram(clean: DataFrame, bins: int = 50, cutoff_percentile: float = 0.995) -> DataFrame:
     """Distances up to their cutoff percentile, in equal bins, as densities."""
-    cutoff = exact_quantiles(clean, "trip_distance", cutoff_percentile)
-    kept = clean.where(F.col("trip_distance") <= F.lit(cutoff))
+    distances = computed_once(clean.select("trip_distance"))
+    cutoff = exact_quantiles(distances, "trip_distance", cutoff_percentile)
+    kept = distances.where(F.col("trip_distance") <= F.lit(cutoff))
     return histogram(kept, "trip_distance", bins).withColumn("cutoff", F.lit(cutoff).cast("double"))
 
 

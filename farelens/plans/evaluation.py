@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.functions.stats import computed_once
 from farelens.operators import evaluation as ev
 from farelens.operators import features as ft
 from farelens.plans.features import zone_attributes, tariff_sql_over
@@ -31,10 +32,14 @@ def tariff_predictions(t: TripTables, trips: DataFrame) -> DataFrame:
     )
 
 
-def row_errors(spark: SparkSession, folder: str) -> DataFrame:
+def tariff_errors(spark: SparkSession, folder: str) -> DataFrame:
     t = tables(spark, folder)
-    errs = ev.with_errors(tariff_predictions(t, test_trips(t)))
-    return ev.with_segments(errs, PICKUP)
+    return ev.with_errors(tariff_predictions(t, test_trips(t)))
+
+
+def row_errors(spark: SparkSession, folder: str) -> DataFrame:
+    # The distance quartiles are found first, so the rows are needed more than once.
+    return ev.with_segments(computed_once(tariff_errors(spark, folder)), PICKUP)
 
 
 def row_error_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +80,7 @@ ROW_ERROR_SEGMENTS_SQL = _ROW_ERRORS_SQL + "\nSELECT * FROM labelled"
 
 def error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, median, p90 and max absolute error and mean percent error of the tariff estimate."""
-    return ev.error_summary(row_errors(spark, folder))
+    return ev.error_summary(computed_once(tariff_errors(spark, folder).select("abs_error", "pct_error")))
 
 
 ERROR_SUMMARY_SQL = _ROW_ERRORS_SQL + """
