@@ -7,12 +7,11 @@ joining the counts onto the full grid of groups and bins.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelens.functions.ranks import RANGES, grouped_percentiles
 from farelens.session import work_root
 
 # Group ranges up to this many are broadcast; more are joined by a shuffle.
@@ -36,71 +35,21 @@ def exact_percentile(col, p) -> Column:
     return F.percentile(c, F.lit(p) if not isinstance(p, (list, tuple)) else F.array(*[F.lit(float(x)) for x in p]))
 
 
-def exact_quantiles(df: DataFrame, col: str, ps, small: int = 100_000, cuts: int = 512) -> list:
+def exact_quantiles(df: DataFrame, col: str, ps, cuts: int = RANGES) -> list:
     """Exact percentiles of one column (linear interpolation), for any number of rows.
 
-    ``F.percentile`` keeps every distinct value of a group in one task, which
-    has no bound on a continuous column. Here each needed order statistic is
-    found by narrowing a value range: an approximate sketch gives ``cuts``
-    split points, one grouped count per interval (at most ``cuts`` rows reach
-    the driver) finds the interval holding the rank, and the search repeats
-    inside it until the interval holds one value or at most ``small`` rows,
-    which a bounded top-k sort finishes. Nulls and NaN are ignored. Returns
+    All of them are found in two passes, see ``grouped_percentiles``. Nulls and NaN are ignored. Returns
     floats in the order of ``ps`` (``None`` everywhere when no value remains).
     """
     single = not isinstance(ps, (list, tuple))
-    plist = [float(ps)] if single else [float(x) for x in ps]
-    v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    v = v.persist(StorageLevel.MEMORY_AND_DISK)
+    wanted = [ps] if single else list(ps)
+    values = df.select(F.col(col).cast("double").alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = v.count()
-        if n == 0:
-            return None if single else [None] * len(plist)
-        ranks = {}
-        for p in plist:
-            h = (n - 1) * p
-            for r in (math.floor(h), math.ceil(h)):
-                if r not in ranks:
-                    ranks[r] = _order_statistic(v, r, n, small, cuts)
-        out = []
-        for p in plist:
-            h = (n - 1) * p
-            a, b = ranks[math.floor(h)], ranks[math.ceil(h)]
-            out.append(a + (h - math.floor(h)) * (b - a))
-        return out[0] if single else out
+        row = grouped_percentiles(values, [], ["value"], wanted, cuts).first()
     finally:
-        v.unpersist()
-
-
-def _order_statistic(v: DataFrame, k: int, m: int, small: int, cuts: int) -> float:
-    """The 0-based ``k``-th smallest of column ``v`` over ``m`` rows."""
-    sub = v
-    while m > small:
-        splits = sub.agg(F.percentile_approx("v", [i / cuts for i in range(1, cuts)], 10 * cuts).alias("q")).first()["q"]
-        edges = sorted(set(splits))
-        bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e <= F.col("v")))
-        rows = sorted(
-            sub.groupBy(bucket.alias("b")).agg(
-                F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi")
-            ).collect()
-        )
-        before = 0
-        for r in rows:
-            if k < before + r["c"]:
-                break
-            before += r["c"]
-        if r["lo"] == r["hi"]:
-            return float(r["lo"])
-        if r["c"] == m:
-            mid = r["lo"] + (r["hi"] - r["lo"]) / 2.0
-            low = sub.where(F.col("v") <= F.lit(mid))
-            lc = low.count()
-            sub, m = (low, lc) if k < lc else (sub.where(F.col("v") > F.lit(mid)), m - lc)
-            k = k if k < lc else k - lc
-            continue
-        sub = sub.where((F.col("v") >= F.lit(r["lo"])) & (F.col("v") <= F.lit(r["hi"])))
-        k, m = k - before, r["c"]
-    return float(sub.orderBy("v").offset(k).limit(1).first()["v"])
+        values.unpersist()
+    found = row["percentiles"] if row else [None] * len(wanted)
+    return found[0] if single else found
 
 
 def median(col) -> Column:

@@ -64,7 +64,7 @@ def test_exact_quantiles_match_numpy_with_ties_nulls_and_nan(spark):
     x = np.concatenate([np.full(3000, 3.0), np.round(rng.exponential(5, size=4000), 1), [1e6, -2.5]])
     df = spark.createDataFrame([(float(a),) for a in x] + [(None,), (float("nan"),)], "x double")
     ps = [0.0, 0.1, 0.25, 0.5, 0.9, 0.995, 1.0]
-    got = exact_quantiles(df, "x", ps, small=100, cuts=8)
+    got = exact_quantiles(df, "x", ps, cuts=8)
     assert np.allclose(got, np.quantile(x, ps))
-    assert exact_quantiles(df.where("x = 3.0"), "x", 0.5, small=10) == 3.0
+    assert exact_quantiles(df.where("x = 3.0"), "x", 0.5) == 3.0
     assert exact_quantiles(df.where("x is null"), "x", [0.5]) == [None]
