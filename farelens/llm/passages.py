@@ -5,12 +5,15 @@ smaller id. Comparing all windows would shuffle one row per word, so windows are
 by an anchor: the smallest hash among the short word runs inside the window, which equal windows
 share. Neighbouring windows with one anchor form a segment, about one per 20 words.
 
-1. Segments that occur whole in a smaller document are repeated; no window of theirs is looked at.
-2. Where different segments share an anchor, their windows may still be equal in part. Only there
-   are single windows hashed and compared.
-
-Every comparison is a grouped minimum over ids, so a passage that a third of all documents share
-is reduced before it is shuffled, and no task holds all its copies.
+1. Copies of a whole segment are reduced to the one in the smallest document. The others are repeated.
+2. Segments that differ but share an anchor may be equal in part. Each anchor belongs to a shard, and
+   every shard builds a compressed full-text index of its segments. A backward search finds, for every
+   segment, the longest stretches that a smaller document holds, and so the part to remove.
+3. An anchor with more text than a shard should hold, as of a line that most documents have, gets no
+   index: its windows are hashed one by one and compared by a grouped minimum over ids.
+
+A passage that a third of all documents share is thus reduced before it is shuffled, and no task holds
+all its copies.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelens.llm.fm_index import SEPARATOR, repeated_parts
 from farelens.llm.scratch import Scratch
 from farelens.llm.wordhash import Words, hash_words, in_chunks
 from farelens.operators.joins import fits_broadcast
@@ -30,6 +34,9 @@ WINDOW = 50
 ANCHOR = 10
 # Ids of documents with repeated parts, of which up to this many are broadcast.
 BROADCAST_IDS = 2_000_000
+# Windows of one anchor that an index takes, and windows that a shard holds on average.
+ANCHOR_WINDOWS = 50_000
+SHARD_WINDOWS = 100_000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,6 +94,39 @@ def _window_hashes(window: int):
     return run
 
 
+def _pieces(window: int):
+    """Text of the listed segments, in pieces of at most ``window`` windows, so that all windows of a piece overlap."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            for doc_id, text, parts in zip(frame["doc_id"], frame["text"], frame["parts"]):
+                w = hash_words([text], lower=False)
+                rows = [
+                    (p["anchor"], start, min(window, p["start"] + p["windows"] - start))
+                    for p in parts
+                    for start in range(p["start"], p["start"] + p["windows"], window)
+                ]
+                piece = [w.data[w.start[s] : w.end[s + n + window - 2]].decode("utf-8", "replace") for _, s, n in rows]
+                yield pd.DataFrame(rows, columns=["anchor", "start", "windows"]).assign(doc_id=doc_id, piece=piece)
+
+    return run
+
+
+def _search_shard(window: int):
+    def run(shard: pd.DataFrame) -> pd.DataFrame:
+        w = hash_words(shard["piece"].tolist(), lower=False)
+        length = np.diff(w.first)
+        piece = np.repeat(np.arange(len(shard)), length)
+        text = np.full(len(w.words) + len(shard), SEPARATOR)
+        text[np.arange(len(w.words)) + piece] = np.unique(w.words, return_inverse=True)[1] + 1
+        owner = np.repeat(np.unique(shard["doc_id"], return_inverse=True)[1].astype(np.int32), length + 1)
+        first, last = repeated_parts(text, owner, w.first[:-1] + np.arange(len(shard)), shard["windows"].to_numpy(), window)
+        found = pd.DataFrame({"doc_id": shard["doc_id"], "start": shard["start"] + first, "end": shard["start"] + last + window})
+        return found[first >= 0]
+
+    return run
+
+
 def _batched(run, rows: int = 200_000):
     """Join the small frames that a function yields into larger ones."""
 
@@ -115,35 +155,50 @@ def _split_by_lists(docs: DataFrame, lists: DataFrame, limit: int) -> tuple[Data
     return docs.join(ids, "doc_id", "left_semi").join(lists.hint("merge"), "doc_id"), docs.join(ids, "doc_id", "left_anti")
 
 
-def repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_IDS) -> DataFrame:
+def repeated_passages(
+    docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_IDS, anchor_windows: int = ANCHOR_WINDOWS
+) -> DataFrame:
     """Word ranges of every document that a smaller document holds too.
 
     Returns ``doc_id`` and ``ranges``, an array of (start, end) in words, end exclusive and possibly
     overlapping, for documents that have any. Rows without ``doc_id`` take no part. Rows of one
-    ``doc_id`` don't repeat one another. Ids of up to ``limit`` documents are broadcast.
+    ``doc_id`` don't repeat one another. Ids of up to ``limit`` documents are broadcast. Anchors with more
+    than ``anchor_windows`` windows are compared window by window instead of through an index.
     """
     scratch = Scratch(docs.sparkSession, "passages")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     cut = scratch.save(
         docs.mapInPandas(_cut(window, min(ANCHOR, window)), "start int, windows int, anchor long, content long, doc_id long"), "segments"
     )
-    firsts = cut.groupBy("content", "anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    firsts = cut.groupBy("content", "anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("windows").alias("size"))
     firsts = scratch.save(firsts, "firsts")
-    shared = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("shared"))
-    told = firsts.join(shared, "anchor", "left").where("shared or first < last")
-    told = scratch.save(told.select("content", "first", F.coalesce("shared", F.lit(False)).alias("shared")), "told")
-    marks = scratch.save(cut.join(told, "content").where("doc_id > first or shared"), "marks")
+    shared = firsts.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("size").alias("size")).where("n > 1")
+    shared = shared.select("anchor", F.when(F.col("size") > anchor_windows, "windows").otherwise("index").alias("by"))
+    told = firsts.join(shared, "anchor", "left").where("by is not null or first < last")
+    told = scratch.save(told.select("content", "first", "by"), "told")
+    marks = scratch.save(cut.join(told, "content").where("doc_id > first or by is not null"), "marks")
     whole = marks.where("doc_id > first").select("doc_id", "start", (F.col("start") + F.col("windows") - 1 + window).alias("end"))
 
-    part = marks.where("doc_id = first and shared").groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows")).alias("parts"))
+    different = marks.where("doc_id = first and by is not null")
+    part = different.groupBy("doc_id").agg(F.collect_set(F.struct("start", "windows", "anchor", "by")).alias("parts"))
     part = scratch.save(part, "parts")
-    single, _ = _split_by_lists(docs, part, limit)
-    single = scratch.save(single.mapInPandas(_batched(_window_hashes(window)), "doc_id long, start int, content long"), "windows")
+    texts, _ = _split_by_lists(docs, part, limit)
+
+    def having(by: str) -> DataFrame:
+        return texts.withColumn("parts", F.filter("parts", lambda p: p["by"] == by)).where("size(parts) > 0")
+
+    n_shards = 1 + (different.where("by = 'index'").agg(F.sum("windows")).first()[0] or 0) // SHARD_WINDOWS
+    pieces = having("index").mapInPandas(_batched(_pieces(window), 10_000), "anchor long, start int, windows int, doc_id long, piece string")
+    indexed = pieces.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(n_shards)).alias("shard")).applyInPandas(
+        _search_shard(window), "doc_id long, start int, end int"
+    )
+
+    single = scratch.save(having("windows").mapInPandas(_batched(_window_hashes(window)), "doc_id long, start int, content long"), "windows")
     again = single.groupBy("content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     again = scratch.save(again.select("content", "first"), "repeated")
     some = single.join(again, "content").where("doc_id > first").select("doc_id", "start", (F.col("start") + window).alias("end"))
 
-    found = whole.union(some).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    found = whole.union(indexed).union(some).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
     return scratch.save(found, "ranges")
 
 
@@ -164,14 +219,16 @@ def _keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"]).assign(doc_id=frame["doc_id"].to_numpy()[a:b])
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_IDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, window: int = WINDOW, limit: int = BROADCAST_IDS, anchor_windows: int = ANCHOR_WINDOWS
+) -> DataFrame:
     """Drop every word covered by a repeated window, judged on the texts as given.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the words
     left, joined by blanks). Null and blank texts have no words; texts shorter than a window and rows
     without ``doc_id`` lose none.
     """
-    ranges = repeated_passages(docs, window, limit)
+    ranges = repeated_passages(docs, window, limit, anchor_windows)
     some, rest = _split_by_lists(docs.select("doc_id", "text"), ranges, limit)
     marked = some.unionByName(rest.withColumn("ranges", F.lit(None)))
     return marked.mapInPandas(_keep, "n_words long, n_removed long, kept string, doc_id long")
