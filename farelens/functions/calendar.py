@@ -91,6 +91,14 @@ def duration_minutes(start, end) -> Column:
     return micros / F.lit(60_000_000.0)
 
 
+def wall_clock_micros(ts) -> Column:
+    """Microseconds since 1970 on the wall clock, whatever the session's time zone."""
+    ts = as_col(ts)
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    minutes = days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def is_overnight(hour: Column) -> Column:
     """Pickup at 8 pm or later, or before 6 am."""
     return (hour >= 20) | (hour < 6)

@@ -25,6 +25,12 @@ def clean_train_trips(t: TripTables) -> DataFrame:
     return clean_training(t.split_trips("train"))
 
 
+def clean_trip_history(t: TripTables) -> DataFrame:
+    """Trips of all months in the manifest, whatever their split, cleaned in training mode."""
+    months = sorted({m for some in t.split_months().values() for m in some})
+    return clean_training(t.trips().where(F.col("source_month").isin(months)))
+
+
 def clean_drift_trips(t: TripTables) -> DataFrame:
     return clean_training(t.split_trips("drift"))
 
@@ -95,3 +101,13 @@ test_trips AS (
   SELECT {_CLEAN_COLUMNS_SQL} FROM test_distinct
 )"""
 )
+
+# CTEs: all of the above plus history (trips of all manifest months, training mode).
+HISTORY_SQL = ALL_SPLITS_SQL + f""",
+every_distinct AS (
+  SELECT * FROM trips WHERE source_month IN (SELECT ym FROM split_months)
+  QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY trip_id) = 1
+),
+history AS (
+  SELECT {_CLEAN_COLUMNS_SQL} FROM every_distinct WHERE {_TRAINING_RULES_SQL}
+)"""

@@ -7,6 +7,7 @@ import pytest
 from sqlcheck import assert_same_rows
 
 from farelens.functions.ranks import grouped_percentiles
+from farelens.operators.history import HOUR, trailing_means
 from farelens.plans import routes
 
 PS = [0.0, 0.1, 0.5, 0.77, 1.0]
@@ -34,3 +35,23 @@ def test_grouped_percentiles_equal_numpy(spark, ranges):
 def test_route_fares_match_sql(spark, data, request):
     folder = request.getfixturevalue(data)
     assert_same_rows(routes.quote_route_fares(spark, folder), folder, routes.QUOTE_ROUTE_FARES_SQL)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_route_history_matches_sql(spark, data, request):
+    folder = request.getfixturevalue(data)
+    assert_same_rows(routes.route_history_features(spark, folder), folder, routes.ROUTE_HISTORY_FEATURES_SQL)
+
+
+def test_trailing_means_at_the_limits(spark):
+    rnd = np.random.default_rng(5)
+    at = [*(int(x) * HOUR // 4 for x in rnd.integers(-40, 60, 300)), 5 * HOUR, 5 * HOUR - 1, 5 * HOUR + 1]
+    events = [(i % 2, a, float(i)) for i, a in enumerate(at)]
+    moments = [(i, i % 3, a) for i, a in enumerate([*at, 8 * HOUR, 8 * HOUR + 1, 8 * HOUR - 1])] + [(900, None, HOUR), (901, 1, None)]
+    found = trailing_means(
+        spark.createDataFrame(moments, "id int, k int, at long"), spark.createDataFrame(events, "k int, at long, value double"), ["k"], 3
+    )
+    for r in found.collect():
+        near = [v for k, a, v in events if k == r.k and r["at"] is not None and 0 < r["at"] - a <= 3 * HOUR]
+        assert (r.n, r.mean) == (len(near), pytest.approx(np.mean(near)) if near else None)
+    assert found.count() == len(moments)
