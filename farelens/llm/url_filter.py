@@ -1,8 +1,8 @@
 """Page filtering by URL: longest matching site rule, then a weighted vocabulary of terms.
 
 An Aho-Corasick automaton finds all terms of the vocabulary in one pass over the URL. A term
-counts only between boundaries (no ASCII letter or digit beside it). One strict term blocks a
-page; soft terms block it when enough different ones occur. Host names say more than paths: there,
+counts only between boundaries (no ASCII letter or digit beside it). Every different term adds its
+weight, and a page is blocked at a limit: a strict term weighs as much as the limit, a soft one 1. Host names say more than paths: there,
 words of advertising and spam count as soft terms too, and so do the words that usually go with a
 soft term (``free``, ``win``) if they share a label with one.
 """
@@ -79,12 +79,12 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
 
 
 @lru_cache(maxsize=8)
-def _automaton(strict: tuple[str, ...], soft: tuple[str, ...]) -> ahocorasick.Automaton:
+def _automaton(strict: tuple[str, ...], soft: tuple[str, ...], host_terms: tuple[str, ...], companions: tuple[str, ...]) -> ahocorasick.Automaton:
+    """All terms with their kinds; a term listed under several kinds has the first of them."""
     automaton = ahocorasick.Automaton()
-    for term in soft:
-        automaton.add_word(term, (term, False))
-    for term in strict:
-        automaton.add_word(term, (term, True))
+    for kind, terms in (("companion", companions), ("host", host_terms), ("soft", soft), ("strict", strict)):
+        for term in terms:
+            automaton.add_word(term, (term, kind))
     automaton.make_automaton()
     return automaton
 
@@ -93,34 +93,30 @@ def term_hits(
     url: str | None,
     strict: tuple[str, ...],
     soft: tuple[str, ...],
-    host_terms: frozenset[str] = frozenset(),
-    companions: frozenset[str] = frozenset(),
+    host_terms: tuple[str, ...] = (),
+    companions: tuple[str, ...] = (),
 ) -> tuple[int, int]:
     """Number of different strict and soft terms that stand between boundaries in a URL.
 
     ``host_terms`` and ``companions`` count as soft terms in the host name, companions only beside a term.
     """
     text = re.sub("[A-Z]", lambda m: m[0].lower(), url or "")
-    found = set()
-    for end, (term, is_strict) in _automaton(strict, soft).iter(text):
-        around = text[max(0, end - len(term)) : end - len(term) + 1] + text[end + 1 : end + 2]
-        if not re.search("[a-z0-9]", around):
-            found.add((term, is_strict))
-    weak = {term for term, is_strict in found if not is_strict}
     host = re.match(r"(?s).*?://([^/?#]*)", text)
-    if host:
-        weak |= host_hits(host[1], host_terms.union(soft), companions)
-    return sum(s for _, s in found), len(weak)
-
-
-def host_hits(host: str, terms: frozenset[str], companions: frozenset[str]) -> set[str]:
-    """The terms among the words of a host name, and the companions that share a label with one."""
-    found = set()
-    for label in host.split("."):
-        words = set(re.split("[^a-z0-9]+", label))
-        if words & terms:
-            found |= words & (terms | companions)
-    return found
+    first, last = host.span(1) if host else (0, 0)
+    hits = []
+    for end, (term, kind) in _automaton(strict, soft, host_terms, companions).iter(text):
+        start = end + 1 - len(term)
+        if not re.search("[a-z0-9]", text[max(0, start - 1) : start] + text[end + 1 : end + 2]):
+            # A label of the host is known by the dot before it.
+            label = text.rfind(".", first, start) if first <= start and end < last else None
+            hits.append((term, kind, label))
+    named = {label for _, kind, label in hits if kind in ("soft", "host")} - {None}
+    weak = {
+        term
+        for term, kind, label in hits
+        if kind == "soft" or (kind == "host" and label is not None) or (kind == "companion" and label in named)
+    }
+    return len({term for term, kind, _ in hits if kind == "strict"}), len(weak)
 
 
 def filter_urls(
@@ -135,26 +131,26 @@ def filter_urls(
     """Judge the ``url`` of every page.
 
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` (null if none fits),
-    ``verdict`` (``allow`` or ``block``), ``n_strict`` and ``n_soft``. The longest fitting rule
-    decides; without one, one strict or ``soft_needed`` different soft terms block the page.
+    ``verdict`` (``allow`` or ``block``), ``n_strict``, ``n_soft`` and ``weight``. The longest fitting rule
+    decides; without one, a weight of ``soft_needed`` blocks the page: one strict or so many different soft terms.
     ``host_terms`` count as soft terms in the host only, ``companions`` only beside another term in a
     label of the host. A null URL has an empty host and path, no terms, and is allowed. Terms are
     given in lower case.
     """
-    hard, weak = tuple(strict), tuple(soft)
-    named, beside = frozenset(host_terms), frozenset(companions)
+    terms = tuple(strict), tuple(soft), tuple(host_terms), tuple(companions)
 
     @F.pandas_udf("n_strict long, n_soft long")
     def hits(urls: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([term_hits(u, hard, weak, named, beside) for u in urls], columns=["n_strict", "n_soft"])
+        return pd.DataFrame([term_hits(u, *terms) for u in urls], columns=["n_strict", "n_soft"])
 
     host, path = host_and_path(F.col("url"))
     judged = pages.select("page_id", "url", host.alias("host"), path.alias("path"), hits("url").alias("hits"))
     judged = judged.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-    by_terms = F.when((F.col("hits.n_strict") >= 1) | (F.col("hits.n_soft") >= soft_needed), "block").otherwise("allow")
+    weight = F.col("hits.n_strict") * soft_needed + F.col("hits.n_soft")
+    by_terms = F.when(weight >= soft_needed, "block").otherwise("allow")
     return judged.select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", by_terms).alias("verdict"),
-        "hits.n_strict", "hits.n_soft",
+        "hits.n_strict", "hits.n_soft", weight.alias("weight"),
     )
 
 

@@ -1,5 +1,8 @@
 """Site rules and terms of URLs."""
 
+import random
+import re
+
 from farelens.llm.url_filter import filter_urls, term_hits
 
 # Host names made up for the test after the vocabulary was written; no term was added for them.
@@ -43,3 +46,20 @@ def test_spam_host_names_are_blocked_and_plain_ones_are_not(spark):
     blocked = {hosts[r.page_id] for r in filter_urls(pages).where("verdict = 'block'").collect()}
     assert not blocked & set(PLAIN_HOSTS)
     assert len(blocked) >= 0.8 * len(SPAM_HOSTS), set(SPAM_HOSTS) - blocked
+
+
+def test_hits_equal_a_search_word_by_word():
+    strict, soft, named, beside = ("xxx", "porn"), ("bet", "bets", "sex"), ("ad", "ads"), ("free", "x", "24")
+    rnd = random.Random(4)
+    pieces = [*strict, *soft, *named, *beside, "essex", "a", "é", "BET", "-", "-", "_", ".", ".", "/", "?", "#", "://", ""]
+    for _ in range(5000):
+        url = "".join(rnd.choices(pieces, k=rnd.randint(0, 12)))
+        url = rnd.choice(("http://", "")) + url
+        words = set(re.split("[^a-z0-9]+", url.lower()))
+        weak = words & set(soft)
+        host = re.split("[/?#]", url.lower().split("://", 1)[1])[0] if "://" in url else ""
+        for label in host.split("."):
+            inside = set(re.split("[^a-z0-9]+", label))
+            if inside & {*soft, *named}:
+                weak |= inside & {*soft, *named, *beside}
+        assert term_hits(url, strict, soft, named, beside) == (len(words & set(strict)), len(weak)), url
