@@ -18,6 +18,14 @@ from farelens.session import run_folder
 from farelens.streaming import pipelines as sp
 
 
+def table_source(folder: str, name: str) -> str:
+    """A table of ``folder`` as a stream source, whether it is one file or a folder of part files.
+
+    The braces make it a pattern: a stream takes a plain path for a folder only.
+    """
+    return os.path.join(folder, f"{{{name}.parquet}}")
+
+
 def stream_clean_trips_into(spark: SparkSession, source: str, months: list[str], out: str, pattern: str = "trips*.parquet") -> DataFrame:
     """Clean new trip files of ``source`` into ``out``; a rerun with the same ``out`` resumes."""
     sp.use_rocksdb_state(spark)
@@ -29,7 +37,7 @@ def stream_clean_trips_into(spark: SparkSession, source: str, months: list[str],
 def stream_clean_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Clean train-month trips as a stream into an appended table; copies are dropped across batches."""
     months = tables(spark, folder).months("train")
-    return stream_clean_trips_into(spark, folder, months, run_folder(spark, "stream_clean"), "trips.parquet")
+    return stream_clean_trips_into(spark, table_source(folder, "trips"), months, run_folder(spark, "stream_clean"), "*")
 
 
 def stream_monthly_fare_summary_into(spark: SparkSession, source: str, out: str, pattern: str = "trips*.parquet") -> DataFrame:
@@ -43,7 +51,7 @@ def stream_monthly_fare_summary_into(spark: SparkSession, source: str, out: str,
 
 def stream_monthly_fare_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per pickup month counts and fare statistics of clean trips, maintained over the arriving stream."""
-    return stream_monthly_fare_summary_into(spark, folder, run_folder(spark, "stream_fares"), "trips.parquet")
+    return stream_monthly_fare_summary_into(spark, table_source(folder, "trips"), run_folder(spark, "stream_fares"), "*")
 
 
 STREAM_MONTHLY_FARE_SUMMARY_SQL = """
@@ -91,4 +99,5 @@ def quote_features_stream(mc: ModelingContext, requests: DataFrame) -> DataFrame
 
 def stream_quote_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Price quote requests as they arrive with the stored frozen model; each request id is answered once."""
-    return stream_quote_scoring_into(spark, folder, folder, run_folder(spark, "stream_quotes"), "quote_requests.parquet")
+    requests = table_source(folder, "quote_requests")
+    return stream_quote_scoring_into(spark, folder, requests, run_folder(spark, "stream_quotes"), "*")

@@ -22,6 +22,8 @@ from farelens.operators.quality import check_struct, trip_checks
 from farelens.sources.tables import PICKUP, QUOTE_SCHEMA, TRIP_SCHEMA, nan_to_null
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Bytes of new files taken into one batch; a larger file is a batch of its own.
+BATCH_BYTES = 2 * 1024**3
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -36,23 +38,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_STORE)
 
 
-def read_trip_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
-    """New trip files of a folder as a stream, in file order, with the trip schema."""
+def read_trip_stream(spark: SparkSession, path: str, pattern: str = "*.parquet", bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """New trip files of a folder as a stream, in file order, with the trip schema.
+
+    ``path`` is a folder or a pattern of files and folders.
+    """
     stream = (
         spark.readStream.schema(TRIP_SCHEMA)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
+        .parquet(path)
     )
     return nan_to_null(stream)
 
 
-def read_quote_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_trigger: int = 1) -> DataFrame:
+def read_quote_stream(spark: SparkSession, path: str, pattern: str = "*.parquet", bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     stream = (
         spark.readStream.schema(QUOTE_SCHEMA)
         .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
+        .parquet(path)
     )
     return nan_to_null(stream)
 

@@ -80,6 +80,19 @@ def test_stream_quality_counts_match_batch(spark, sf0001):
     assert got == want
 
 
+def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):
+    for name in ("trips", "month_targets"):
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job, columns in (
+        (streams.stream_clean_trips, ["trip_id"]),
+        (streams.stream_monthly_fare_summary, ["pickup_month", "trips"]),
+    ):
+        want = sorted(job(spark, sf0001).select(*columns).collect())
+        assert want
+        assert sorted(job(spark, str(tmp_path)).select(*columns).collect()) == want
+
+
 def test_ingest_dry_run_restart_and_copies(spark, sf0001):
     store = tempfile.mkdtemp(prefix="trip-store-", dir="/tmp")
     dry = {(r["year"], r["month"]): r["status"] for r in stores.ingest_trip_months_into(spark, sf0001, store, dry_run=True).collect()}
