@@ -78,7 +78,7 @@ def stream_monthly_quality_counts_into(spark: SparkSession, source: str, out: st
 
 def stream_monthly_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running violation counts of the trip checks per delivery month, over every arriving row."""
-    return stream_monthly_quality_counts_into(spark, folder, run_folder(spark, "stream_quality"), "trips.parquet")
+    return stream_monthly_quality_counts_into(spark, table_source(folder, "trips"), run_folder(spark, "stream_quality"), "*")
 
 
 def stream_quote_scoring_into(spark: SparkSession, folder: str, source: str, out: str, pattern: str = "quote_requests*.parquet") -> DataFrame:

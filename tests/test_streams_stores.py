@@ -87,6 +87,7 @@ def test_streams_read_tables_of_several_files(spark, sf0001, tmp_path):
     for job, columns in (
         (streams.stream_clean_trips, ["trip_id"]),
         (streams.stream_monthly_fare_summary, ["pickup_month", "trips"]),
+        (streams.stream_monthly_quality_counts, ["source_month", "name", "column", "violations"]),
     ):
         want = sorted(job(spark, sf0001).select(*columns).collect())
         assert want
