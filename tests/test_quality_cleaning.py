@@ -122,3 +122,11 @@ def test_date_floor_is_the_same_in_every_time_zone(spark):
             assert times.where(times["t"] >= cl._floor_literal(cl.DATE_FLOOR)).count() == 1
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_copies_are_removed_only_after_trips_are_dealt_out_by_id(spark, sf0001):
+    trips = cl.dedupe_copies(tables(spark, sf0001).trips())
+    plan = trips._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert "Aggregate" in plan and plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
