@@ -58,13 +58,13 @@ def ingest_months(spark: SparkSession, manifest: DataFrame, trips: DataFrame, st
         load_months = [r["source_month"] for r in to_load]
         split_of = F.create_map(*[x for r in to_load for x in (F.lit(r["source_month"]), F.lit(r["split"]))])
         rows = (
-            dedupe_copies(trips.where(F.col("source_month").isin(load_months)))
+            dedupe_copies(trips.where(F.col("source_month").isin(load_months)), together="source_month")
             .withColumn("split", F.element_at(split_of, F.col("source_month")))
             .withColumn("year", F.substring("source_month", 1, 4).cast("int"))
             .withColumn("month", F.substring("source_month", 6, 2).cast("int"))
         )
         (
-            rows.hint("rebalance", "split", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("split", "year", "month").parquet(os.path.join(store, "trips"))
         )
         now = dt.datetime.now()

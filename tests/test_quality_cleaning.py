@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import assert_same_rows
 
 from farelens.operators import cleaning as cl
@@ -130,3 +131,15 @@ def test_copies_are_removed_only_after_trips_are_dealt_out_by_id(spark, sf0001):
     # Plans are printed from the last step to the first.
     assert "Aggregate" in plan and plan.count("Exchange") == 1
     assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_copies_leave_and_months_come_together_in_one_shuffle(spark, capsys):
+    rows = [(i, f"2024-0{1 + i % 3}", float(i)) for i in range(3000)]
+    trips = spark.createDataFrame(rows + rows[::7], "trip_id long, source_month string, fare_amount double")
+    found = cl.dedupe_copies(trips, together="source_month")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert sorted(tuple(r) for r in found.collect()) == rows
+    # Each task holds one month, or the end of one and the start of the next.
+    held = found.select("source_month", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(held) <= len({r["task"] for r in held}) + 2
